@@ -36,15 +36,21 @@ def with_event_time(df: DataFrame, millis: str = "timestamp", column: str = "eve
 
 def with_watermark(df: DataFrame, *, order: str = "seq", millis: str = "timestamp",
                    column: str = "watermark", plan: BucketPlan | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   seen_before: int | None = None) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
     It is the largest ``millis`` among rows with a smaller ``order`` value,
     minus one, or the smallest 64-bit value for the first row.
+    ``seen_before`` is the largest ``millis`` of rows that precede all of
+    ``df`` (earlier micro-batches of a stream), if any.
     """
     out = running(df, [], order, [max_of("_seen", lambda: F.col(millis))], exclusive=True,
                   plan=plan, rows_per_bucket=rows_per_bucket)
-    return out.withColumn(column, watermark_from_max(F.col("_seen"))).drop("_seen")
+    seen = F.col("_seen")
+    if seen_before is not None:
+        seen = F.greatest(seen, F.lit(seen_before).cast("bigint"))
+    return out.withColumn(column, watermark_from_max(seen)).drop("_seen")
 
 
 def watermark_audit(clicks: DataFrame, **kw) -> DataFrame:

@@ -72,12 +72,23 @@ def set_work_dir(spark: SparkSession, path: str) -> None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared work folder; raises when the session names none."""
+    """The shared work folder.
+
+    In local mode, where every executor runs on this machine, a new local
+    folder is named when the session names none.  On a cluster an unset
+    ``spark.checkpoint.dir`` is an error: a machine-local folder would not be
+    visible to the executors.
+    """
     value = configured_work_dir(spark)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor "
-            "can reach before running jobs that write outputs or checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor "
+                "can reach before running jobs that write outputs or checkpoints")
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="clickflow-")
+        set_work_dir(spark, value)
     return value.rstrip("/")
 
 
