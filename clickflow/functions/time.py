@@ -28,12 +28,23 @@ def ts_text(ms: Column | str) -> Column:
 
     The fraction is the millisecond count with trailing zeros removed but one
     digit always kept, so 1000 gives ``1970-01-01 00:00:01.0``, 1230 gives
-    ``...01.23`` and 1001 gives ``...01.001``.  The instant is built as a
-    ``TIMESTAMP_NTZ`` so the text does not depend on the session time zone.
+    ``...01.23`` and 1001 gives ``...01.001``.  The text is assembled from the
+    parts of a ``TIMESTAMP_NTZ``, which carry no time zone, so it does not
+    depend on the session time zone.
     """
+    ms = _col(ms)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    wall = F.timestamp_add("MILLISECOND", _col(ms), epoch)
-    return F.regexp_replace(F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSS"), "0{1,2}$", "")
+    wall = F.timestamp_add("MILLISECOND", ms, epoch)
+
+    def two(part: Column) -> Column:
+        return F.lpad(part.cast("string"), 2, "0")
+
+    millis = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(
+        F.lpad(F.year(wall).cast("string"), 4, "0"), F.lit("-"), two(F.month(wall)), F.lit("-"),
+        two(F.dayofmonth(wall)), F.lit(" "), two(F.hour(wall)), F.lit(":"),
+        two(F.minute(wall)), F.lit(":"), two(F.second(wall)), F.lit("."),
+        F.regexp_replace(millis, "0{1,2}$", ""))
 
 
 def watermark_from_max(max_seen: Column) -> Column:
