@@ -6,14 +6,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from clickflow.session import build_session  # noqa: E402
+from clickflow.session import build_session
 
 TABLES = ["click_events", "click_log", "click_topic", "text_lines", "int_feed", "readings"]
 
