@@ -1,0 +1,80 @@
+"""Synthetic click, integer and reading sources, as tables or streams.
+
+Every generated row is a function of its row id and a seed: random choices
+are seeded 64-bit hashes of (seed, field, id), so a regenerated partition (a
+retried task, a lost executor) yields exactly the same rows, whatever the
+partitioning.  Tables come from ``spark.range`` (distributed over
+``partitions`` tasks); streams come from the ``rate`` source, whose ``value``
+column is the row id and whose ``timestamp`` is the generation time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The click generator's users and pages, drawn uniformly.
+CLICK_USERS = ["Mary", "Alice", "Bob", "Cary"]
+CLICK_URLS = ["./home", "./cart", "./fav", "./prod?id=100", "./prod?id=10"]
+
+# Start of generated time when none is given: 2026-05-04 00:00:00 UTC, in ms.
+DEFAULT_START_MS = 1777852800000
+
+
+def draw(seed: int, field: str, row_id: Column) -> Column:
+    """A seeded signed 64-bit hash of (seed, field, row id)."""
+    return F.xxhash64(F.lit(seed), F.lit(field), row_id)
+
+
+def pick(values: list[str], seed: int, field: str, row_id: Column) -> Column:
+    """A uniform choice from ``values`` for each row."""
+    index = F.pmod(draw(seed, field, row_id), F.lit(len(values))) + F.lit(1)
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index.cast("int"))
+
+
+def _clicks(ids: DataFrame, row_id: Column, millis: Column, seed: int) -> DataFrame:
+    return ids.select(
+        row_id.alias("seq"),
+        pick(CLICK_USERS, seed, "user", row_id).alias("user"),
+        pick(CLICK_URLS, seed, "url", row_id).alias("url"),
+        millis.alias("timestamp"))
+
+
+def generate_clicks(spark: SparkSession, rows: int, *, seed: int = 42,
+                    start_ms: int = DEFAULT_START_MS, step_ms: int = 1000,
+                    partitions: int | None = None) -> DataFrame:
+    """``seq, user, url, timestamp``: clicks about ``step_ms`` apart."""
+    ids = spark.range(0, rows, 1, partitions)
+    millis = F.lit(start_ms) + F.col("id") * F.lit(step_ms)
+    return _clicks(ids, F.col("id"), millis.cast("bigint"), seed)
+
+
+def stream_clicks(spark: SparkSession, rows_per_second: int = 1, *, seed: int = 42,
+                  partitions: int | None = None) -> DataFrame:
+    """An endless click stream stamped with the generation time."""
+    reader = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
+    if partitions:
+        reader = reader.option("numPartitions", str(partitions))
+    rate = reader.load()
+    return _clicks(rate, F.col("value"), F.unix_millis(F.col("timestamp")), seed)
+
+
+def generate_ints(spark: SparkSession, rows: int, *, tasks: int = 2, bound: int = 10,
+                  seed: int = 42) -> DataFrame:
+    """``seq, task, value``: integers in ``[0, bound)`` drawn by ``tasks`` parallel tasks."""
+    ids = spark.range(0, rows, 1, tasks)
+    return ids.select(
+        F.col("id").alias("seq"),
+        F.spark_partition_id().alias("task"),
+        F.pmod(draw(seed, "value", F.col("id")), F.lit(bound)).cast("int").alias("value"))
+
+
+def generate_readings(spark: SparkSession, rows: int, *, seed: int = 42,
+                      start_ms: int = DEFAULT_START_MS, step_ms: int = 1000,
+                      partitions: int | None = None) -> DataFrame:
+    """``seq, value, timestamp``: random signed 64-bit values with their time."""
+    ids = spark.range(0, rows, 1, partitions)
+    return ids.select(
+        F.col("id").alias("seq"),
+        draw(seed, "value", F.col("id")).alias("value"),
+        (F.lit(start_ms) + F.col("id") * F.lit(step_ms)).cast("bigint").alias("timestamp"))

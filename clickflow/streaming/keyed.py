@@ -126,3 +126,36 @@ def running_max_by_stream(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("user").applyInPandasWithState(
         fold, "seq long, best_seq long, user string, url string, timestamp long",
         "ts long, seq long, url string", "append", GroupStateTimeout.NoTimeout)
+
+
+def keyed_reduce_stream(stream: DataFrame, key: str, order: Sequence[str],
+                        reduce, values: Sequence[str], value_schema: str) -> DataFrame:
+    """Left-fold each key's rows with ``reduce`` on a stream, emitting every step.
+
+    The streaming form of :func:`clickflow.operators.udf.keyed_reduce`: the
+    accumulator of each key lives in the state store between micro-batches.
+    ``value_schema`` (a DDL string) describes the accumulator and the output
+    columns after ``key`` and the order columns.
+    """
+    from pyspark.sql import types as T
+
+    order = list(order)
+    acc_type = T._parse_datatype_string(value_schema)
+    acc_names = [f.name for f in acc_type.fields]
+    head = ", ".join(f"`{stream.schema[c].name}` {stream.schema[c].dataType.simpleString()}"
+                     for c in [key, *order])
+    out_schema = f"{head}, {value_schema}"
+
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, order)
+        acc = tuple(state.get) if state.exists else None
+        out = []
+        for row in pdf[[*order, *values]].itertuples(index=False, name=None):
+            vals = tuple(row[len(order):])
+            acc = vals if acc is None else tuple(reduce(acc, vals))
+            out.append((k[0], *row[:len(order)], *acc))
+        state.update(acc)
+        yield pd.DataFrame.from_records(out, columns=[key, *order, *acc_names])
+
+    return stream.groupBy(key).applyInPandasWithState(
+        fold, out_schema, value_schema, "append", GroupStateTimeout.NoTimeout)
