@@ -59,22 +59,30 @@ class Running:
     rows: Callable[[], Column]
     buckets: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    # Combines two carried values (either may be null), e.g. a carry from an
+    # earlier micro-batch with one from earlier buckets.
+    combine: Callable[[Column, Column], Column] = F.greatest
+
+
+def _add(a: Column, b: Column) -> Column:
+    return (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast("bigint")
 
 
 def count_rows(name: str) -> Running:
     """Number of rows so far."""
     return Running(name, lambda: F.count(F.lit(1)), F.sum,
-                   lambda c, l: (F.coalesce(c, F.lit(0)) + l).cast("bigint"))
+                   lambda c, l: (F.coalesce(c, F.lit(0)) + l).cast("bigint"), _add)
 
 
 def max_of(name: str, value: Callable[[], Column]) -> Running:
     """Largest value so far (structs compare field by field)."""
-    return Running(name, lambda: F.max(value()), F.max, lambda c, l: F.greatest(c, l))
+    return Running(name, lambda: F.max(value()), F.max, lambda c, l: F.greatest(c, l),
+                   F.greatest)
 
 
 def min_of(name: str, value: Callable[[], Column]) -> Running:
     """Smallest value so far; with ``struct(order, payload)`` the first record."""
-    return Running(name, lambda: F.min(value()), F.min, lambda c, l: F.least(c, l))
+    return Running(name, lambda: F.min(value()), F.min, lambda c, l: F.least(c, l), F.least)
 
 
 @dataclass(frozen=True)
@@ -131,13 +139,20 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], l
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
             specs: Sequence[Running], *, exclusive: bool = False,
             plan: BucketPlan | None = None,
-            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+            initial: DataFrame | None = None) -> DataFrame:
     """Add one column per spec: its aggregate over the key's earlier rows.
 
     ``order`` names the order column(s); the first one is cut into buckets.
     Rows with equal order values are peers and see each other (the frame is a
     RANGE frame).  With ``exclusive`` the frame ends just before the row's own
     order value, which needs a single integral order column.
+
+    ``initial`` holds values carried in from rows that precede all of ``df``
+    (earlier micro-batches of a stream): one row per key with the key columns
+    and one column per spec, named like the spec, as :func:`totals` gives.
+    It is joined to the small per-(key, bucket) carry table, never to the
+    rows themselves.
     """
     order = [order] if isinstance(order, str) else list(order)
     if exclusive and len(order) != 1:
@@ -149,7 +164,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     key_cols, key_names = _null_safe_keys(df, keys)
     base = df.select("*", *key_cols)
 
-    if plan.count <= 1:
+    if plan.count <= 1 and initial is None:
         w = (Window.partitionBy(*key_names).orderBy(*order)
              .rangeBetween(Window.unboundedPreceding, frame_end))
         return base.select(
@@ -168,6 +183,18 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     carry = summary.select(
         *part, *[s.buckets(F.col(f"_sum_{s.name}")).over(earlier).alias(f"_carry_{s.name}")
                  for s in specs])
+    if initial is not None:
+        init_cols, _ = _null_safe_keys(initial, keys)
+        init = initial.select(*init_cols, *[F.col(s.name).alias(f"_init_{s.name}") for s in specs])
+        if key_names:
+            carry = carry.join(init, on=key_names, how="left")
+        else:
+            # One carried row for the whole input: join it on a constant.
+            carry = carry.withColumn("_one", F.lit(1)).join(
+                F.broadcast(init.withColumn("_one", F.lit(1))), on="_one", how="left")
+        carry = carry.select(
+            *part, *[s.combine(F.col(f"_init_{s.name}"), F.col(f"_carry_{s.name}"))
+                     .alias(f"_carry_{s.name}") for s in specs])
     if not key_names and plan.count <= BROADCAST_BUCKET_LIMIT:
         # One row per bucket, and the bucket count is known: safe to broadcast.
         carry = F.broadcast(carry)
@@ -176,3 +203,32 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
         *out_cols,
         *[s.merge(F.col(f"_carry_{s.name}"), F.col(f"_local_{s.name}")).alias(s.name)
           for s in specs])
+
+
+def totals(df: DataFrame, keys: Sequence[str], specs: Sequence[Running],
+           initial: DataFrame | None = None) -> DataFrame:
+    """Per key, every spec's aggregate over all rows, combined with ``initial``.
+
+    The result has the shape ``running`` takes as ``initial``: the value to
+    carry into whatever follows ``df``.  Keys compare null-safely.
+    """
+    agg = df.groupBy(*keys).agg(*[s.rows().alias(s.name) for s in specs])
+    if initial is None:
+        return agg
+    if not keys:
+        carried = initial.withColumnsRenamed({s.name: f"_init_{s.name}" for s in specs})
+        both = agg.withColumn("_one", F.lit(1)).join(
+            F.broadcast(carried.withColumn("_one", F.lit(1))), on="_one", how="full_outer")
+        return both.select(*[s.combine(F.col(f"_init_{s.name}"), F.col(s.name)).alias(s.name)
+                             for s in specs])
+    a = agg.alias("a")
+    b = initial.alias("b")
+    cond = None
+    for k in keys:
+        c = F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
+        cond = c if cond is None else cond & c
+    both = a.join(b, cond, "full_outer")
+    return both.select(
+        *[F.when(F.col(f"a.{k}").isNotNull() | F.col(f"b.{k}").isNull(), F.col(f"a.{k}"))
+          .otherwise(F.col(f"b.{k}")).alias(k) for k in keys],
+        *[s.combine(F.col(f"b.{s.name}"), F.col(f"a.{s.name}")).alias(s.name) for s in specs])

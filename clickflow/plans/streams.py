@@ -21,7 +21,7 @@ def bounded_stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
     base = fresh_dir(spark, "bounded_stream_word_count")
     lines = table_stream(spark, tables_dir, "text_lines")
     jobs.run_to_end(jobs.start_running_word_count(lines, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    return jobs.read_rows(spark, f"{base}/out")
 
 
 def kafka_click_read(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ committed micro-batch, so no input is lost or processed twice.
 
 Three kinds of output are used:
 
-* append-mode file sinks for per-record results (exactly once by the sink's
-  own commit log);
+* append-mode file sinks for stateless per-record results and closed windows
+  (exactly once by the sink's own commit log);
 * ``foreachBatch`` with batch-id keyed writes (:mod:`clickflow.streaming.batches`)
-  where a value is carried between batches or a table is upserted;
+  where values are carried between batches or a table is upserted;
 * external targets (Kafka, JDBC) behind small sink objects.
 """
 
@@ -26,13 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.render import event_review_text
 from clickflow.operators import event_time, transforms
-from clickflow.operators.prefix import max_of
+from clickflow.operators.prefix import count_rows, max_of, min_of
 from clickflow.operators.prefix import running as prefix_running
+from clickflow.operators.prefix import totals as prefix_totals
 from clickflow.operators.clicklog import parse_clicks
 from clickflow.sources.jdbc import RelationalTarget
 from clickflow.sources.kafka import TopicSink, decode_messages, to_records
-from clickflow.streaming import keyed
-from clickflow.streaming.batches import BatchTable, CarryStore, UpsertLog
+from clickflow.streaming.batches import BatchTable, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -58,75 +58,97 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# Per-record running values (state in Spark's state store).
+# Per-record running values.
+#
+# Each micro-batch runs the same bucketed scan as the table forms, started
+# from per-key totals carried over from the previous batch.  The totals are a
+# table versioned by batch id under ``<output_dir>/_state``: a batch reads the
+# latest committed version before it, writes its rows, then commits its own
+# version.  A replayed batch therefore recomputes the same rows from the same
+# totals, and one already committed is skipped.  Rows of one key in one batch
+# are spread over buckets exactly as in the table form, so a hot key never
+# lands in one task.
+
+def _latest_version(spark: SparkSession, table: BatchTable, batch_id: int) -> DataFrame | None:
+    ids = table.committed_ids(spark).where(F.col("batch_id") < batch_id)
+    latest = ids.agg(F.max("batch_id").alias("m")).first()["m"]
+    if latest is None:
+        return None
+    return table.read(spark, keep_batch_id=True).where(F.col("batch_id") == latest) \
+        .drop("batch_id")
+
+
+def start_running(stream: DataFrame, keys: list[str], order: list[str], specs: list,
+                  project, output_dir: str, checkpoint: str, *, exclusive: bool = False,
+                  trigger: Mapping | None = None) -> StreamingQuery:
+    """Run ``prefix.running`` over a stream, one output row per input row.
+
+    ``project`` turns the scan's output (input columns plus one column per
+    spec) into the rows to write.
+    """
+    out = BatchTable(output_dir)
+    state = BatchTable(f"{output_dir}/_state")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if state.committed(spark, batch_id):
+            return
+        carried = _latest_version(spark, state, batch_id)
+        scanned = prefix_running(batch, keys, order, specs, exclusive=exclusive,
+                                 initial=carried)
+        out.write(project(scanned), batch_id)
+        state.write(prefix_totals(batch, keys, specs, carried), batch_id)
+
+    return _each_batch(stream, per_batch, checkpoint, trigger)
+
+
+def read_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The committed rows of a per-record stream job."""
+    return BatchTable(output_dir).read(spark)
+
 
 def start_running_clicks(clicks: DataFrame, output_dir: str, checkpoint: str,
                          trigger: Mapping | None = None) -> StreamingQuery:
     """``seq, user, clicks`` per arriving click."""
-    return _file_sink(keyed.running_clicks_stream(clicks.select("seq", "user")),
-                      output_dir, checkpoint, trigger)
+    return start_running(clicks.select("seq", "user"), ["user"], ["seq"],
+                         [count_rows("clicks")], lambda d: d.select("seq", "user", "clicks"),
+                         output_dir, checkpoint, trigger=trigger)
 
 
 def start_running_max(clicks: DataFrame, output_dir: str, checkpoint: str,
                       trigger: Mapping | None = None) -> StreamingQuery:
     """``seq, user, url, timestamp`` per arriving click."""
-    return _file_sink(keyed.running_max_stream(clicks), output_dir, checkpoint, trigger)
+    specs = [min_of("first", lambda: F.struct(F.col("seq").alias("seq"),
+                                              F.col("url").alias("url"))),
+             max_of("max_ts", lambda: F.col("timestamp"))]
+    return start_running(
+        clicks.select("seq", "user", "url", "timestamp"), ["user"], ["seq"], specs,
+        lambda d: d.select("seq", "user", F.col("first.url").alias("url"),
+                           F.col("max_ts").alias("timestamp")),
+        output_dir, checkpoint, trigger=trigger)
 
 
 def start_running_max_by(clicks: DataFrame, output_dir: str, checkpoint: str,
                          trigger: Mapping | None = None) -> StreamingQuery:
     """``seq, best_seq, user, url, timestamp`` per arriving click."""
-    return _file_sink(keyed.running_max_by_stream(clicks), output_dir, checkpoint, trigger)
+    from clickflow.operators.running import _best_record
+
+    return start_running(
+        clicks.select("seq", "user", "url", "timestamp"), ["user"], ["seq"],
+        [max_of("best", _best_record)],
+        lambda d: d.select("seq", F.col("best.seq").alias("best_seq"), "user",
+                           F.col("best.url").alias("url"),
+                           F.col("best.timestamp").alias("timestamp")),
+        output_dir, checkpoint, trigger=trigger)
 
 
 def start_running_word_count(lines: DataFrame, output_dir: str, checkpoint: str,
                              trigger: Mapping | None = None) -> StreamingQuery:
     """``line_id, pos, word, count`` per arriving token."""
     tokens = transforms.tokenize(lines).select("line_id", "pos", "word")
-    return _file_sink(keyed.running_word_count_stream(tokens), output_dir, checkpoint, trigger)
-
-
-# Values carried between micro-batches (foreachBatch).
-
-def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
-                           trigger: Mapping | None = None) -> StreamingQuery:
-    """``seq, user, clicks``: the leader after every arriving click.
-
-    Per-user running counts come from the state store; the leader is a global
-    running maximum within each micro-batch (the bucketed scan), started from
-    the leader carried over from the previous batch.  A replayed batch reads
-    the same carried leader and gives the same rows.
-    """
-    out = BatchTable(output_dir)
-    carry = CarryStore(f"{output_dir}/_carry")
-
-    def per_batch(counted: DataFrame, batch_id: int) -> None:
-        spark = counted.sparkSession
-        # The carry is written last: once it is committed the batch is done.
-        if carry.table.committed(spark, batch_id):
-            return
-        leaders = prefix_running(
-            counted, [], "seq",
-            [max_of("leader", lambda: F.struct(F.col("clicks").alias("clicks"),
-                                                       F.col("seq").alias("seq"),
-                                                       F.col("user").alias("user")))])
-        prev = carry.before(spark, batch_id)
-        lead = F.col("leader")
-        if prev is not None:
-            lead = F.greatest(lead, F.struct(F.lit(prev["clicks"]).cast("bigint").alias("clicks"),
-                                             F.lit(prev["seq"]).cast("bigint").alias("seq"),
-                                             F.lit(prev["user"]).cast("string").alias("user")))
-        rows = leaders.select("seq", lead.alias("lead")).select(
-            "seq", F.col("lead.user").alias("user"), F.col("lead.clicks").alias("clicks"))
-        out.write(rows, batch_id)
-        written = out.read(spark, keep_batch_id=True).where(F.col("batch_id") == batch_id)
-        last = written.agg(F.max(F.struct("seq", "clicks", "user")).alias("m")).select(
-            F.col("m.clicks").alias("clicks"), F.col("m.seq").alias("seq"),
-            F.col("m.user").alias("user"))
-        carry.write(last, batch_id)
-
-    counted = keyed.running_clicks_stream(clicks.select("seq", "user"))
-    return _each_batch(counted, per_batch, checkpoint, trigger)
+    return start_running(tokens, ["word"], ["line_id", "pos"], [count_rows("count")],
+                         lambda d: d.select("line_id", "pos", "word", "count"),
+                         output_dir, checkpoint, trigger=trigger)
 
 
 def start_watermark_audit(clicks: DataFrame, output_dir: str, checkpoint: str,
@@ -136,24 +158,46 @@ def start_watermark_audit(clicks: DataFrame, output_dir: str, checkpoint: str,
     The watermark is computed from the data, carrying the largest event time
     seen from batch to batch, so it does not depend on batch boundaries.
     """
+    from clickflow.functions.time import watermark_from_max
+
+    return start_running(
+        clicks.select("seq", "timestamp"), [], ["seq"],
+        [max_of("seen", lambda: F.col("timestamp"))],
+        lambda d: d.select("seq", "timestamp", watermark_from_max(F.col("seen"))
+                           .alias("watermark")),
+        output_dir, checkpoint, exclusive=True, trigger=trigger)
+
+
+def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
+                           trigger: Mapping | None = None) -> StreamingQuery:
+    """``seq, user, clicks``: the leader after every arriving click.
+
+    Two carried tables: per-user click counts, and the one-row leader.  Each
+    batch counts its clicks per user from the carried counts, then takes the
+    global running maximum of (clicks, seq, user) from the carried leader.
+    """
     out = BatchTable(output_dir)
-    carry = CarryStore(f"{output_dir}/_carry")
+    counts_state = BatchTable(f"{output_dir}/_counts")
+    leader_state = BatchTable(f"{output_dir}/_leader")
+    count = [count_rows("clicks")]
+    lead = [max_of("leader", lambda: F.struct(F.col("clicks").alias("clicks"),
+                                              F.col("seq").alias("seq"),
+                                              F.col("user").alias("user")))]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if carry.table.committed(spark, batch_id):
+        if leader_state.committed(spark, batch_id):
             return
-        prev = carry.before(spark, batch_id)
-        seen = None if prev is None else prev["seen"]
-        rows = event_time.with_watermark(batch.select("seq", "timestamp"), seen_before=seen)
-        out.write(rows, batch_id)
-        written = out.read(spark, keep_batch_id=True).where(F.col("batch_id") == batch_id)
-        top = written.agg(F.max("timestamp").alias("seen"))
-        if seen is not None:
-            top = top.select(F.greatest(F.col("seen"), F.lit(seen).cast("bigint")).alias("seen"))
-        carry.write(top, batch_id)
-
-    return _each_batch(clicks.select("seq", "timestamp"), per_batch, checkpoint, trigger)
+        counts = _latest_version(spark, counts_state, batch_id)
+        leader = _latest_version(spark, leader_state, batch_id)
+        counted = prefix_running(batch, ["user"], ["seq"], count, initial=counts)
+        leaders = prefix_running(counted, [], ["seq"], lead, initial=leader)
+        out.write(leaders.select("seq", F.col("leader.user").alias("user"),
+                                 F.col("leader.clicks").alias("clicks")), batch_id)
+        counts_state.write(prefix_totals(batch, ["user"], count, counts), batch_id)
+        leader_state.write(prefix_totals(counted, [], lead, leader), batch_id)
+
+    return _each_batch(clicks.select("seq", "user"), per_batch, checkpoint, trigger)
 
 
 # Keyed tables kept current (update-mode aggregates upserted per batch).
