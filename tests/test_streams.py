@@ -75,7 +75,7 @@ def test_running_streams_equal_tables(spark, work, clicks_feed):
     feed.release(len(feed.chunks))
     for out, ck, start in outs.values():
         jobs.run_to_end(start(feed.stream(), out, ck))
-    read = {k: spark.read.parquet(v[0]) for k, v in outs.items()}
+    read = {k: jobs.read_rows(spark, v[0]) for k, v in outs.items()}
     assert rows_of(read["clicks"]) == rows_of(running.running_clicks(table))
     assert rows_of(read["max"]) == rows_of(running.running_max(table))
     assert rows_of(read["max_by"]) == rows_of(running.running_max_by(table))
@@ -135,7 +135,7 @@ def test_word_count_streams(spark, work):
     two_phase(feed, start)
     assert rows_of(jobs.read_upserted(spark, f"{work}/wc", ["word"]).select("word", "count")) == \
         rows_of(wordcount.batch_word_count(table))
-    assert rows_of(spark.read.parquet(f"{work}/rwc")) == rows_of(
+    assert rows_of(jobs.read_rows(spark, f"{work}/rwc")) == rows_of(
         wordcount.running_word_count(table))
 
 
