@@ -1,96 +1,175 @@
 """Replay-safe outputs for ``foreachBatch`` jobs.
 
 Structured Streaming may run a micro-batch again after a failure, with the
-same batch id and the same input.  The writers here key everything by batch
-id and record a commit marker after a batch's data is written, so a replayed
-batch that had already committed is skipped instead of written twice.
-
-* :class:`BatchTable`: the rows of each batch, as a Parquet table
-  partitioned by ``batch_id``.
-* :class:`CarryStore`: a one-row value carried from batch to batch (the
-  current leader, the largest event time seen), versioned by batch id.
+same batch id and the same input.  The writers here make that harmless:
+
+* every attempt at a batch writes into its own folder,
+  ``batch_id=<id>/attempt=<token>``;
+* once the attempt's data is committed, an empty marker file
+  ``_commits/<id>.<token>`` names it;
+* readers see only attempts named by a marker, so the rows of an attempt that
+  died half-way (before or after its data landed) are never read, and a batch
+  that already has a marker is skipped when it is replayed.
+
+* :class:`BatchTable`: the rows of each batch, as a table partitioned by
+  ``batch_id`` and ``attempt``.  One version per batch id also serves as a
+  value carried from batch to batch (:meth:`BatchTable.latest_before`).
 * :class:`UpsertLog`: changed rows per key; reading it keeps the latest row
   of every key, which makes each batch an upsert (merge on read).
 
-Nothing here deletes files: each attempt appends, and readers only see
-batches whose commit marker exists.
+Nothing here deletes files.  Commit markers are listed with one file-system
+call; no Spark job is run to find them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 _COMMITS = "_commits"
+_SCHEMA = "_schema.json"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty when it is missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
+    """Create a small file holding ``text`` (an empty file for markers)."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, overwrite)
+    try:
+        if text:
+            out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it is missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 class BatchTable:
-    """A Parquet table written one micro-batch at a time."""
+    """A table written one micro-batch at a time."""
 
     def __init__(self, path: str, fmt: str = "parquet"):
         self.path = path.rstrip("/")
         self.fmt = fmt
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/{_COMMITS}/{BATCH_COLUMN}={batch_id}"
+    # Commits.
+
+    def commits(self, spark: SparkSession) -> dict[int, str]:
+        """Committed batch ids and the attempt committed for each."""
+        found: dict[int, str] = {}
+        for name in list_names(spark, f"{self.path}/{_COMMITS}"):
+            head, _, attempt = name.partition(".")
+            if head.isdigit() and attempt:
+                found[int(head)] = attempt
+        return found
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return path_exists(spark, self._marker(batch_id))
+        fs, hpath = _fs(spark, f"{self.path}/{_COMMITS}/{batch_id}.*")
+        return bool(fs.globStatus(hpath))
+
+    # Writing.
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write the batch unless it was already committed; True when written."""
         spark = df.sparkSession
         if self.committed(spark, batch_id):
             return False
+        attempt = "a" + uuid.uuid4().hex[:16]
+        write_text_file(spark, f"{self.path}/{_SCHEMA}", df.schema.json(), overwrite=True)
         (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-           .write.mode("append").partitionBy(BATCH_COLUMN).format(self.fmt).save(self.path))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
-            .parquet(self._marker(batch_id))
+           .withColumn(ATTEMPT_COLUMN, F.lit(attempt))
+           .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN)
+           .format(self.fmt).save(self.path))
+        write_text_file(spark, f"{self.path}/{_COMMITS}/{batch_id}.{attempt}", "",
+                        overwrite=False)
         return True
 
-    def committed_ids(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, f"{self.path}/{_COMMITS}"):
-            return spark.createDataFrame([], "batch_id long")
-        return spark.read.parquet(f"{self.path}/{_COMMITS}").select(BATCH_COLUMN).distinct()
-
-    def read(self, spark: SparkSession, keep_batch_id: bool = False,
-             schema: str | None = None) -> DataFrame:
-        """All committed rows."""
-        reader = spark.read.format(self.fmt)
-        if schema:
-            reader = reader.schema(schema)
-        rows = reader.load(self.path).join(
-            F.broadcast(self.committed_ids(spark)), BATCH_COLUMN, "left_semi")
-        return rows if keep_batch_id else rows.drop(BATCH_COLUMN)
+    # Reading.
 
+    def _schema(self, spark: SparkSession) -> T.StructType | None:
+        text = read_text_file(spark, f"{self.path}/{_SCHEMA}")
+        return T.StructType.fromJson(json.loads(text)) if text else None
 
-class CarryStore:
-    """A small value carried across micro-batches, one version per batch id."""
+    def _load(self, spark: SparkSession, path: str, partitioned: bool) -> DataFrame:
+        schema = self._schema(spark)
+        if schema is None:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        if partitioned:
+            schema = T.StructType(schema.fields + [
+                T.StructField(BATCH_COLUMN, T.LongType()),
+                T.StructField(ATTEMPT_COLUMN, T.StringType())])
+        return spark.read.format(self.fmt).schema(schema).load(path)
 
-    def __init__(self, path: str):
-        self.table = BatchTable(path)
+    def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
+        """All committed rows.
 
-    def before(self, spark: SparkSession, batch_id: int) -> Row | None:
-        """The value written by the latest committed batch before ``batch_id``."""
-        if not path_exists(spark, self.table.path):
+        The filter on the committed (batch, attempt) pairs only touches
+        partition columns, so uncommitted attempts are pruned before any file
+        is opened.
+        """
+        rows = self._load(spark, self.path, partitioned=True)
+        committed = [f"{b}.{a}" for b, a in self.commits(spark).items()]
+        rows = rows.where(F.concat_ws(".", F.col(BATCH_COLUMN).cast("string"),
+                                      F.col(ATTEMPT_COLUMN)).isin(committed))
+        rows = rows.drop(ATTEMPT_COLUMN)
+        return rows if keep_batch_id else rows.drop(BATCH_COLUMN)
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows of the latest committed batch before ``batch_id``, if any.
+
+        A committed batch that wrote no rows leaves no folder; it reads as an
+        empty version.
+        """
+        earlier = {b: a for b, a in self.commits(spark).items() if b < batch_id}
+        if not earlier:
             return None
-        rows = self.table.read(spark, keep_batch_id=True).where(F.col(BATCH_COLUMN) < batch_id)
-        latest = rows.orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
-        return latest[0] if latest else None
+        latest = max(earlier)
+        folder = f"{self.path}/{BATCH_COLUMN}={latest}/{ATTEMPT_COLUMN}={earlier[latest]}"
+        if not path_exists(spark, folder):
+            schema = self._schema(spark)
+            return spark.createDataFrame([], schema) if schema is not None else None
+        return self._load(spark, folder, partitioned=False)
 
-    def write(self, value: DataFrame, batch_id: int) -> None:
-        self.table.write(value, batch_id)
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of the latest committed batch."""
+        commits = self.commits(spark)
+        return self.latest_before(spark, max(commits) + 1) if commits else None
 
 
 class UpsertLog:
@@ -106,9 +185,11 @@ class UpsertLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the row of each key from its latest batch.
 
-        Keys compare null-safely (a null key is one key).
+        A grouped ``max_by`` keeps one partial row per key and task before the
+        shuffle, however many batches touched a key.  Null keys form one key.
         """
         rows = self.table.read(spark, keep_batch_id=True)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
-        current = rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-        return current.drop("_rank", BATCH_COLUMN)
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])

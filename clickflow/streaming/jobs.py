@@ -69,15 +69,6 @@ def run_to_end(query: StreamingQuery) -> None:
 # are spread over buckets exactly as in the table form, so a hot key never
 # lands in one task.
 
-def _latest_version(spark: SparkSession, table: BatchTable, batch_id: int) -> DataFrame | None:
-    ids = table.committed_ids(spark).where(F.col("batch_id") < batch_id)
-    latest = ids.agg(F.max("batch_id").alias("m")).first()["m"]
-    if latest is None:
-        return None
-    return table.read(spark, keep_batch_id=True).where(F.col("batch_id") == latest) \
-        .drop("batch_id")
-
-
 def start_running(stream: DataFrame, keys: list[str], order: list[str], specs: list,
                   project, output_dir: str, checkpoint: str, *, exclusive: bool = False,
                   trigger: Mapping | None = None) -> StreamingQuery:
@@ -93,11 +84,16 @@ def start_running(stream: DataFrame, keys: list[str], order: list[str], specs: l
         spark = batch.sparkSession
         if state.committed(spark, batch_id):
             return
-        carried = _latest_version(spark, state, batch_id)
-        scanned = prefix_running(batch, keys, order, specs, exclusive=exclusive,
-                                 initial=carried)
-        out.write(project(scanned), batch_id)
-        state.write(prefix_totals(batch, keys, specs, carried), batch_id)
+        carried = state.latest_before(spark, batch_id)
+        # Read three times (bucket plan, scan, totals): keep it after the first.
+        batch = batch.persist()
+        try:
+            scanned = prefix_running(batch, keys, order, specs, exclusive=exclusive,
+                                     initial=carried)
+            out.write(project(scanned), batch_id)
+            state.write(prefix_totals(batch, keys, specs, carried), batch_id)
+        finally:
+            batch.unpersist()
 
     return _each_batch(stream, per_batch, checkpoint, trigger)
 
@@ -188,14 +184,19 @@ def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
         spark = batch.sparkSession
         if leader_state.committed(spark, batch_id):
             return
-        counts = _latest_version(spark, counts_state, batch_id)
-        leader = _latest_version(spark, leader_state, batch_id)
-        counted = prefix_running(batch, ["user"], ["seq"], count, initial=counts)
-        leaders = prefix_running(counted, [], ["seq"], lead, initial=leader)
-        out.write(leaders.select("seq", F.col("leader.user").alias("user"),
-                                 F.col("leader.clicks").alias("clicks")), batch_id)
-        counts_state.write(prefix_totals(batch, ["user"], count, counts), batch_id)
-        leader_state.write(prefix_totals(counted, [], lead, leader), batch_id)
+        counts = counts_state.latest_before(spark, batch_id)
+        leader = leader_state.latest_before(spark, batch_id)
+        batch = batch.persist()
+        counted = prefix_running(batch, ["user"], ["seq"], count, initial=counts).persist()
+        try:
+            leaders = prefix_running(counted, [], ["seq"], lead, initial=leader)
+            out.write(leaders.select("seq", F.col("leader.user").alias("user"),
+                                     F.col("leader.clicks").alias("clicks")), batch_id)
+            counts_state.write(prefix_totals(batch, ["user"], count, counts), batch_id)
+            leader_state.write(prefix_totals(counted, [], lead, leader), batch_id)
+        finally:
+            counted.unpersist()
+            batch.unpersist()
 
     return _each_batch(clicks.select("seq", "user"), per_batch, checkpoint, trigger)
 
@@ -240,11 +241,9 @@ def start_current_top_user(clicks: DataFrame, output_dir: str, checkpoint: str,
         if table.committed(spark, batch_id):
             return
         best = changed.agg(F.max(F.struct("clicks", "last_seq", "user")).alias("b"))
-        prev = table.read(spark, keep_batch_id=True).where(F.col("batch_id") < batch_id) \
-            if table.committed_ids(spark).limit(1).count() else None
+        prev = table.latest_before(spark, batch_id)
         if prev is not None:
-            prev_best = prev.orderBy(F.col("batch_id").desc()).limit(1).select(
-                F.struct("clicks", "last_seq", "user").alias("b"))
+            prev_best = prev.select(F.struct("clicks", "last_seq", "user").alias("b"))
             best = best.unionByName(prev_best).agg(F.max("b").alias("b"))
         row = best.where(F.col("b").isNotNull()).select("b.user", "b.clicks", "b.last_seq")
         table.write(row, batch_id)
@@ -256,8 +255,7 @@ def start_current_top_user(clicks: DataFrame, output_dir: str, checkpoint: str,
 
 def read_current_top_user(spark: SparkSession, output_dir: str) -> DataFrame:
     """The leader row written by the latest committed batch."""
-    rows = BatchTable(output_dir).read(spark, keep_batch_id=True)
-    return rows.orderBy(F.col("batch_id").desc()).limit(1).select("user", "clicks")
+    return BatchTable(output_dir).latest(spark).select("user", "clicks")
 
 
 # Windows closed by the watermark.
@@ -377,5 +375,4 @@ def start_click_log_etl(lines: DataFrame, output_dir: str, quarantine_dir: str,
 
 def read_click_log_etl(spark: SparkSession, output_dir: str, quarantine_dir: str) -> DataFrame:
     """``line_id, value`` of the committed batches of :func:`start_click_log_etl`."""
-    return BatchTable(output_dir, fmt="json").read(
-        spark, schema="line_id long, value string, batch_id long").select("line_id", "value")
+    return BatchTable(output_dir, fmt="json").read(spark).select("line_id", "value")

@@ -172,3 +172,15 @@ def test_replayed_batch_is_skipped(spark, work):
     assert table.write(df, 0)
     assert not table.write(df, 0)
     assert table.read(spark).count() == 2
+
+
+def test_half_written_attempt_is_not_read(spark, work):
+    table = BatchTable(f"{work}/t")
+    df = spark.createDataFrame([(1,), (2,)], "x long")
+    # An attempt that stopped after its rows landed but before its commit marker.
+    (df.withColumn("batch_id", F.lit(0).cast("bigint")).withColumn("attempt", F.lit("adead"))
+       .write.partitionBy("batch_id", "attempt").parquet(table.path))
+    assert table.write(df, 0)
+    assert table.read(spark).count() == 2
+    assert table.latest(spark).count() == 2
+    assert not table.write(df, 0)
