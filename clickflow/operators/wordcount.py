@@ -15,6 +15,7 @@ from clickflow.operators.prefix import (
     count_rows,
     running,
 )
+from clickflow.functions import tokens
 from clickflow.operators.transforms import tokenize
 
 
@@ -28,8 +29,12 @@ def word_count(words: DataFrame, word: str = "word") -> DataFrame:
 
 
 def batch_word_count(lines: DataFrame, line: str = "value") -> DataFrame:
-    """``word, count`` over all tokens of ``lines``."""
-    return word_count(tokenize(lines, line))
+    """``word, count`` over all tokens of ``lines``.
+
+    Needs only the line text, so it also counts a plain text scan, which has
+    no line key.
+    """
+    return word_count(lines.select(F.explode(tokens(line)).alias("word")))
 
 
 def running_word_count(lines: DataFrame, line: str = "value", key: str = "line_id", *,

@@ -1,4 +1,8 @@
-"""Batch jobs over lines of text files (``text_lines``): tokens and word counts."""
+"""Batch jobs over lines of text: tokens and word counts.
+
+Most jobs read the line table (``text_lines``); :func:`text_file_word_count`
+reads a folder of raw text files with Spark's text reader.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from clickflow.operators import transforms, wordcount
 from clickflow.session import fresh_dir
 from clickflow.sources.sinks import write_table
 from clickflow.sources.tables import text_lines
+from clickflow.sources.text import text_scan
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +34,16 @@ def batch_word_count(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(output_dir)
 
 
+def text_file_word_count(spark: SparkSession, text_dir: str) -> DataFrame:
+    """``word, count`` over every line of the text files under ``text_dir``.
+
+    Spark's text reader splits the files into lines (at LF, CR LF or CR) in
+    parallel, file splits included, and the count is the same grouped
+    aggregate as for a line table.
+    """
+    return wordcount.batch_word_count(text_scan(spark, text_dir))
+
+
 def bounded_stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every token in line order, its word's running count."""
     return wordcount.running_word_count(text_lines(spark, tables_dir))

@@ -220,8 +220,10 @@ def read_upserted(spark: SparkSession, output_dir: str, keys: list[str]) -> Data
 def start_continuous_word_count(lines: DataFrame, output_dir: str, checkpoint: str,
                                 trigger: Mapping | None = None) -> StreamingQuery:
     """Upsert ``word, count`` for every word seen in a batch; counts never reset."""
+    from clickflow.operators.wordcount import batch_word_count
+
     table = UpsertLog(output_dir, ["word"])
-    counts = transforms.tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = batch_word_count(lines)
     return _each_batch(counts, lambda df, bid: table.write(df, bid), checkpoint, trigger,
                        mode="update")
 

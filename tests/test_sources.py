@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickflow.operators import transforms, udf, wordcount
+from clickflow.plans import text
 from clickflow.sources import generate
 from clickflow.sources.sinks import label_text, write_text
 from clickflow.sources.text import text_scan, text_stream
@@ -92,3 +93,15 @@ def test_keyed_reduce_stream_equals_table(spark, work):
                              lambda a, r: (max(a[0], r[0]),), ["n"], "top long")
     assert rows_of(spark.read.parquet(f"{work}/out").select("user", "seq", "top")) == \
         rows_of(table.select("user", "seq", "top"))
+
+
+def test_text_file_word_count_splits_every_line_end(spark, work):
+    folder = f"{work}/texts"
+    os.makedirs(folder)
+    # Lines made up for the test, ended by LF, CR LF and CR, one with a double space.
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("b a\r\nc  a\rd\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("a\n\n")
+    got = dict(text.text_file_word_count(spark, folder).collect())
+    assert got == {"a": 3, "b": 1, "c": 1, "": 2, "d": 1}
