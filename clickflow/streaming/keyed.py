@@ -1,24 +1,24 @@
-"""Per-key running aggregates on streams, one output row per input row.
+"""A user-supplied fold per key on a stream, one output row per input row.
 
-A streaming ``groupBy(key).count()`` emits one row per changed key and
-micro-batch.  These operators instead emit every intermediate value, one row
-per arriving record, as the table forms in :mod:`clickflow.operators.running`
-do.  They use ``applyInPandasWithState``: Spark keeps the per-key state in its
-state store (checkpointed with the query, RocksDB-backed for large key sets),
-and a small pandas function folds each key's rows of the micro-batch, sorted
-by arrival, into that state.
+The streaming form of :func:`clickflow.operators.udf.keyed_reduce`.  An
+arbitrary fold is sequential within a key, so each key's rows of a
+micro-batch meet in one pandas call, sorted by arrival, and the accumulator
+lives in Spark's state store between micro-batches (checkpointed with the
+query, RocksDB-backed for large key sets).  The micro-batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds the largest call.
+
+Associative running values (counts, maxima, first and best records) do not
+need this: the stream jobs in :mod:`clickflow.streaming.jobs` run the bucketed
+scan per micro-batch, which splits hot keys over many tasks.
 
 Micro-batches must arrive in order (files of increasing arrival, or one Kafka
-partition per key); within a batch rows are sorted by the order columns.  A
-key's rows of one micro-batch meet in one call, so the micro-batch size
-(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds the largest call.
+partition per key).
 """
 
 from __future__ import annotations
 
 from typing import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -30,104 +30,6 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
-def running_count_stream(stream: DataFrame, key: str, order: Sequence[str],
-                         carry: Sequence[str], count: str) -> DataFrame:
-    """Rows ``carry`` plus ``count``: the key's number of rows so far."""
-    order = list(order)
-    out_fields = [stream.schema[c] for c in carry]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
-    schema += f", `{count}` bigint"
-
-    def fold(k, pdfs, state):
-        pdf = _gather(pdfs, order)
-        seen = state.get[0] if state.exists else 0
-        counts = seen + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        out = pdf[list(carry)].copy()
-        out[count] = counts
-        yield out
-
-    return stream.groupBy(key).applyInPandasWithState(
-        fold, schema, "seen long", "append", GroupStateTimeout.NoTimeout)
-
-
-def running_clicks_stream(clicks: DataFrame) -> DataFrame:
-    """``seq, user, clicks`` for every arriving click."""
-    return running_count_stream(clicks, "user", ["seq"], ["seq", "user"], "clicks")
-
-
-def running_word_count_stream(tokens: DataFrame) -> DataFrame:
-    """``line_id, pos, word, count`` for every arriving token."""
-    return running_count_stream(tokens, "word", ["line_id", "pos"],
-                                ["line_id", "pos", "word"], "count")
-
-
-def running_max_stream(clicks: DataFrame) -> DataFrame:
-    """``seq, user, url, timestamp``: largest timestamp so far, first click's url."""
-
-    def fold(k, pdfs, state):
-        pdf = _gather(pdfs, ["seq"])
-        if state.exists:
-            first_url, top = state.get
-        else:
-            first_url, top = pdf["url"].iloc[0], None
-        ts = pdf["timestamp"].to_numpy(dtype=np.int64)
-        running_top = np.maximum.accumulate(ts)
-        if top is not None:
-            running_top = np.maximum(running_top, int(top))
-        state.update((first_url, int(running_top[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"], "user": k[0], "url": first_url,
-                            "timestamp": running_top})
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        fold, "seq long, user string, url string, timestamp long",
-        "first_url string, top long", "append", GroupStateTimeout.NoTimeout)
-
-
-def running_max_by_stream(clicks: DataFrame) -> DataFrame:
-    """``seq, best_seq, user, url, timestamp``: the key's best record so far.
-
-    The best record has the largest timestamp; a later record replaces it only
-    with a strictly larger timestamp, so the earlier one wins ties.
-    """
-
-    def fold(k, pdfs, state):
-        pdf = _gather(pdfs, ["seq"])
-        ts = pdf["timestamp"].to_numpy(dtype=np.int64)
-        seqs = pdf["seq"].to_numpy(dtype=np.int64)
-        urls = pdf["url"].to_numpy(dtype=object)
-        n = len(pdf)
-        idx = np.arange(n)
-        # Running maximum before each row; a row becomes the best only when it
-        # is strictly above it.
-        before = np.empty(n, dtype=np.int64)
-        before[1:] = np.maximum.accumulate(ts)[:-1]
-        improved = np.zeros(n, dtype=bool)
-        if state.exists:
-            cur_ts, cur_seq, cur_url = state.get
-            before[0] = cur_ts
-            before[1:] = np.maximum(before[1:], cur_ts)
-            improved = ts > before
-        else:
-            cur_ts, cur_seq, cur_url = None, None, None
-            improved[1:] = ts[1:] > before[1:]
-            improved[0] = True
-        last = np.maximum.accumulate(np.where(improved, idx, -1))
-        have = last >= 0
-        pick = np.where(have, last, 0)
-        best_ts = np.where(have, ts[pick], cur_ts if cur_ts is not None else 0)
-        best_seq = np.where(have, seqs[pick], cur_seq if cur_seq is not None else 0)
-        best_url = np.where(have, urls[pick], cur_url)
-        cur_ts, cur_seq, cur_url = int(best_ts[-1]), int(best_seq[-1]), best_url[-1]
-        state.update((cur_ts, cur_seq, cur_url))
-        yield pd.DataFrame({"seq": seqs, "best_seq": best_seq, "user": k[0],
-                            "url": best_url, "timestamp": best_ts})
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        fold, "seq long, best_seq long, user string, url string, timestamp long",
-        "ts long, seq long, url string", "append", GroupStateTimeout.NoTimeout)
-
-
 def keyed_reduce_stream(stream: DataFrame, key: str, order: Sequence[str],
                         reduce, values: Sequence[str], value_schema: str) -> DataFrame:
     """Left-fold each key's rows with ``reduce`` on a stream, emitting every step.
