@@ -27,17 +27,22 @@ from clickflow.streaming.batches import BatchTable
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "latest",
+               max_offsets_per_trigger: int | None = None,
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topic`` as a stream.
 
     With no saved position the query starts at ``starting_offsets`` (the latest
     offsets by default); afterwards the query checkpoint holds the offsets,
     so a restart resumes where the last committed batch ended.
+    ``max_offsets_per_trigger`` bounds the records of one micro-batch, and
+    with it the largest per-key group a batch can hold.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()

@@ -1,7 +1,8 @@
 """Text files as tables and as bounded or continuous streams.
 
 A text scan yields one row per line of every file under a path, with the
-line's file; it is the raw input of the word counts and of click-log parsing.
+line's file (from the reader's ``_metadata`` column); it is the raw input of
+the word counts and of click-log parsing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """``path, value``: every line of the text files under ``path``."""
-    return spark.read.text(path).select(F.input_file_name().alias("path"), "value")
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,4 +26,4 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(F.input_file_name().alias("path"), "value")
+    return reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")
