@@ -5,9 +5,10 @@ as column expressions.  Both run through ``mapInPandas`` (Arrow batches), stream
 their input batch by batch and hold no more than one batch in memory.
 
 A fold with an arbitrary function is sequential within a key by definition:
-every step needs the previous result.  When the fold is associative (counts,
-sums, maxima, first/last records), use :func:`clickflow.operators.prefix.running`
-instead, which splits hot keys over many tasks.
+every step needs the previous result.  An associative fold (sums, maxima,
+counts) can say so, and is then split over arrival buckets like the built-in
+running aggregates of :func:`clickflow.operators.prefix.running`, which are
+faster still as they need no Python.
 """
 
 from __future__ import annotations
@@ -19,46 +20,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.operators.prefix import DEFAULT_ROWS_PER_BUCKET, BucketPlan, plan_buckets
+
 _NO_KEY = object()
 
 
+def _fold_sorted(columns: Sequence[str], groups: int, reduce, out_names: Sequence[str]):
+    """A ``mapInPandas`` function folding rows sorted by their first ``groups`` columns.
+
+    Rows hold ``columns``: the group columns, the order column, then the values.
+    The accumulator restarts whenever the group changes; every row emits its
+    group, order and accumulator.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = _NO_KEY, None
+        for pdf in batches:
+            rows_out = []
+            for row in pdf[list(columns)].itertuples(index=False, name=None):
+                group = tuple(None if _is_missing(v) else v for v in row[:groups])
+                o, vals = row[groups], tuple(row[groups + 1:])
+                if current is _NO_KEY or group != current:
+                    current, acc = group, vals
+                else:
+                    acc = tuple(reduce(acc, vals))
+                rows_out.append((*group, o, *acc))
+            yield pd.DataFrame.from_records(rows_out, columns=list(out_names))
+
+    return fold
+
+
 def keyed_reduce(df: DataFrame, key: str, order: str,
                  reduce: Callable[[tuple, tuple], tuple],
-                 values: Sequence[str], value_schema: T.StructType | str) -> DataFrame:
+                 values: Sequence[str], value_schema: T.StructType | str, *,
+                 associative: bool = False, plan: BucketPlan | None = None,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Left-fold each key's rows in ``order`` with ``reduce``, emitting every step.
 
     ``reduce(acc, row)`` receives the accumulated value and the next row's
     ``values`` as tuples and returns the new accumulated tuple.  The first row
     of a key seeds the accumulator.  Output: ``key, order`` and the accumulator
-    fields of ``value_schema`` after each row.
+    fields of ``value_schema`` after each row.  Null keys form one key.
+
+    An arbitrary fold is sequential within a key: rows are hash-placed by key,
+    sorted by (key, order) inside each partition, and folded in one walk.
 
-    Rows are hash-placed by key and sorted by (key, order) inside each
-    partition; the fold then walks each partition once.
+    With ``associative=True`` (``reduce`` combines accumulators as well as
+    rows, as sums, maxima and counts do) a hot key is split:
+
+    1. rows are cut into arrival ranges (buckets) of at most
+       ``rows_per_bucket`` rows, and each (key, bucket) is folded on its own,
+       in parallel;
+    2. the last local value of every (key, bucket) is folded, per key and in
+       bucket order, into the carry of the buckets before it (one row per
+       (key, bucket), small next to the input);
+    3. every row's local value is combined with its bucket's carry.
     """
     if isinstance(value_schema, str):
         value_schema = T._parse_datatype_string(value_schema)
     fields = [df.schema[key], df.schema[order], *value_schema.fields]
     out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
     out_names = [f.name for f in out_schema.fields]
+    acc_names = [f.name for f in value_schema.fields]
     columns = [key, order, *values]
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if associative:
+        plan = plan or plan_buckets(df, order, rows_per_bucket)
+    if not associative or plan.count <= 1:
+        placed = df.select(*columns).repartition(F.col(key)).sortWithinPartitions(key, order)
+        return placed.mapInPandas(_fold_sorted(columns, 1, reduce, out_names), out_schema)
+
+    bucket = "_bucket"
+    based = df.select(key, plan.bucket(F.col(order)).alias(bucket), order, *values)
+    local_schema = T.StructType([out_schema[key], T.StructField(bucket, T.LongType()),
+                                 *out_schema.fields[1:]])
+    local = (based.repartition(F.col(key), F.col(bucket))
+             .sortWithinPartitions(key, bucket, order)
+             .mapInPandas(_fold_sorted([key, bucket, order, *values], 2, reduce,
+                                       local_schema.fieldNames()), local_schema))
+
+    totals = local.groupBy(key, bucket).agg(
+        F.max_by(F.struct(*acc_names), F.col(order)).alias("_total"))
+    totals = totals.select(key, bucket, *[F.col(f"_total.{n}").alias(n) for n in acc_names])
+    carry_schema = T.StructType([out_schema[key], T.StructField(bucket, T.LongType()),
+                                 T.StructField("_has", T.BooleanType()),
+                                 *[T.StructField(f"_carry_{f.name}", f.dataType, True)
+                                   for f in value_schema.fields]])
+
+    def carry_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, acc = _NO_KEY, None
         for pdf in batches:
-            rows_out = []
-            for row in pdf[columns].itertuples(index=False, name=None):
-                k, o, vals = row[0], row[1], tuple(row[2:])
-                if k is not None and isinstance(k, float) and pd.isna(k):
-                    k = None
+            out = []
+            for row in pdf[[key, bucket, *acc_names]].itertuples(index=False, name=None):
+                k = None if _is_missing(row[0]) else row[0]
                 if current is _NO_KEY or k != current:
-                    current, acc = k, vals
-                else:
-                    acc = tuple(reduce(acc, vals))
-                rows_out.append((k, o, *acc))
-            yield pd.DataFrame.from_records(rows_out, columns=out_names)
+                    current, acc = k, None
+                out.append((k, row[1], acc is not None, *(acc or (None,) * len(acc_names))))
+                total = tuple(row[2:])
+                acc = total if acc is None else tuple(reduce(acc, total))
+            yield pd.DataFrame.from_records(out, columns=carry_schema.fieldNames())
+
+    # One row per (key, bucket): walked per key in bucket order, one pass per
+    # partition rather than one Python call per key.
+    carry = (totals.repartition(F.col(key)).sortWithinPartitions(key, bucket)
+             .mapInPandas(carry_of, carry_schema))
+    l, c = local.alias("l"), carry.alias("c")
+    joined = l.join(c, F.col(f"l.{key}").eqNullSafe(F.col(f"c.{key}"))
+                    & (F.col(f"l.{bucket}") == F.col(f"c.{bucket}")), "left")
+    merged_cols = [F.col(f"l.{key}").alias(key), F.col(f"l.{order}").alias(order),
+                   F.coalesce(F.col("c._has"), F.lit(False)).alias("_has"),
+                   *[F.col(f"c._carry_{n}").alias(f"_carry_{n}") for n in acc_names],
+                   *[F.col(f"l.{n}").alias(n) for n in acc_names]]
+    width = len(acc_names)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False, name=None):
+                local_acc = tuple(row[3 + width:])
+                acc = tuple(reduce(tuple(row[3:3 + width]), local_acc)) if row[2] else local_acc
+                out.append((None if _is_missing(row[0]) else row[0], row[1], *acc))
+            yield pd.DataFrame.from_records(out, columns=out_names)
 
-    placed = df.select(*columns).repartition(F.col(key)).sortWithinPartitions(key, order)
-    return placed.mapInPandas(fold, out_schema)
+    return joined.select(*merged_cols).mapInPandas(merge, out_schema)
 
 
 def process_rows(df: DataFrame, process: Callable[[dict, Any], Iterable[tuple]],

@@ -56,12 +56,13 @@ def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold each user's (user, 1) pairs in arrival order with a summing function.
 
     Emits ``seq, user, clicks`` after every click: the running click count,
-    computed by the general keyed fold with a user-supplied function.
+    computed by the general keyed fold with a user-supplied function.  A sum
+    is associative, so a hot user's clicks are folded in parallel pieces.
     """
     pairs = click_events(spark, tables_dir).select("seq", "user", F.lit(1).cast("bigint")
                                                    .alias("one"))
     folded = udf.keyed_reduce(pairs, "user", "seq", lambda acc, row: (acc[0] + row[0],),
-                              ["one"], "clicks long")
+                              ["one"], "clicks long", associative=True)
     return folded.select("seq", "user", "clicks")
 
 

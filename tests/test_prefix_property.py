@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.operators import event_time, running
 from clickflow.schemas import CLICK
@@ -93,3 +94,25 @@ def test_empty_input(spark):
     assert running.running_clicks(df).count() == 0
     assert running.most_active_user_final(df).count() == 0
     assert event_time.watermark_audit(df).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 17])
+def test_associative_keyed_reduce_equals_sequential(spark, rows_per_bucket):
+    from clickflow.operators import udf
+
+    rows = make_clicks(5, 150)
+    df = spark.createDataFrame(rows, CLICK)
+
+    def both(acc, row):
+        # Count, largest timestamp and smallest seq: each part is associative.
+        return (acc[0] + row[0], max(acc[1], row[1]), min(acc[2], row[2]))
+
+    args = ("user", "seq", both, ["one", "timestamp", "seq_copy"],
+            "n long, top long, first long")
+    src = df.select("seq", "user", "timestamp", F.lit(1).cast("bigint").alias("one"),
+                    F.col("seq").alias("seq_copy"))
+    split = udf.keyed_reduce(src, *args, associative=True, rows_per_bucket=rows_per_bucket)
+    plain = udf.keyed_reduce(src, *args)
+    assert split.count() == len(rows)
+    assert sorted(map(tuple, split.collect()), key=repr) == \
+        sorted(map(tuple, plain.collect()), key=repr)
