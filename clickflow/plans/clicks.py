@@ -187,7 +187,7 @@ def partition_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.partition_index(click_events(spark, tables_dir).select("seq"))
 
 
-# Reference results in DuckDB SQL over the tables registered as views.
+# Expected results in DuckDB SQL over the tables registered as views.
 # A click's time as text: UTC, milliseconds with trailing zeros removed.
 _TS = ("regexp_replace(strftime(make_timestamp({0} * 1000), '%Y-%m-%d %H:%M:%S.%g'), "
        "'0{{1,2}}$', '')")

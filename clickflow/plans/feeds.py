@@ -37,7 +37,7 @@ def reading_time_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.reading_trace(readings(spark, tables_dir))
 
 
-# Reference results in DuckDB SQL.
+# Expected results in DuckDB SQL.
 CONNECT_STREAMS_SQL = """
 SELECT 'int' AS source, seq, CAST(value AS VARCHAR) AS value FROM int_feed
 UNION ALL SELECT 'long', seq, CAST(value AS VARCHAR) FROM readings

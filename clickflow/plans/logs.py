@@ -38,7 +38,7 @@ def click_log_validation(spark: SparkSession, tables_dir: str, sep: str = SEPARA
     return clicklog.click_log_validation(click_log(spark, tables_dir), sep)
 
 
-# Reference results in DuckDB SQL.  A line parses when its third field,
+# Expected results in DuckDB SQL.  A line parses when its third field,
 # trimmed of characters up to U+0020, is a signed 64-bit integer.
 _PARSED = r"""
 WITH p AS (

@@ -92,13 +92,13 @@ def process_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                             setup=lambda task_index: task_index)
 
 
-def conditional_emit_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conditional_emit_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same messages as :func:`process_rows`, from built-in expressions."""
     clicks = click_events(spark, tables_dir)
     return clicks.select("seq", F.posexplode(conditional_messages(TALKER, ECHO)))
 
 
-# Reference results in DuckDB SQL.
+# Expected results in DuckDB SQL.
 CLICK_DB_LOAD_SQL = 'SELECT "user", url FROM click_events'
 CLICK_TOPIC_PUBLISH_SQL = """
 SELECT seq, 'EventReview{user=''' || coalesce("user", 'null') || ''', url=''' || coalesce(url, 'null') ||

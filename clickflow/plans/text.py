@@ -54,7 +54,7 @@ def most_frequent_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordcount.most_frequent_word(text_lines(spark, tables_dir))
 
 
-# Reference results in DuckDB SQL.  Tokens: split at single spaces after
+# Expected results in DuckDB SQL.  Tokens: split at single spaces after
 # dropping trailing spaces; '' gives one empty token, a blank line none.
 _TOKENS = """
 WITH l AS (

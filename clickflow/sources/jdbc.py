@@ -5,9 +5,13 @@ When a JDBC URL is given it writes through JDBC, creating the table with
 column types wide enough for long URLs; otherwise it keeps the rows as a
 Parquet table in a folder, for places without a database.
 
-For streams, :meth:`RelationalTarget.append_batch` makes replays harmless:
-every written batch id is recorded in a ledger (a second table), and a batch
-whose id is already there is not inserted again.
+For streams, :meth:`RelationalTarget.append_batch` inserts every micro-batch
+exactly once.  Executors write the batch's rows in parallel into a staging
+table of that batch (overwritten if the batch runs again).  One database
+transaction then copies the staged rows into the target and records the
+batch id in a ledger table, unless the ledger already holds it.  A batch
+replayed after a failure therefore either finds its id in the ledger or finds
+nothing of it in the target.
 """
 
 from __future__ import annotations
@@ -59,28 +63,56 @@ class RelationalTarget:
     def _ledger(self) -> str:
         return f"{self.table}_batches"
 
-    def _batch_written(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            seen = spark.read.jdbc(self.url, self._ledger(), properties=self.properties)
-        except Exception:
-            return False
-        return seen.where(seen["batch_id"] == batch_id).limit(1).count() > 0
+    def _connect(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            props.setProperty(key, value)
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"])
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
 
     def append(self, df: DataFrame) -> None:
-        """Append all rows once (a batch job)."""
-        self.append_batch(df, 0)
+        """Append all rows (a batch job); every call appends."""
+        if self.folder is not None:
+            committed = self.folder.commits(df.sparkSession)
+            self.folder.write(df, max(committed, default=-1) + 1)
+            return
+        append_jdbc(df, self.url, self.table, self.properties, self.column_types)
 
     def append_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Append the rows of one micro-batch unless that batch was written."""
+        """Append the rows of one micro-batch exactly once."""
         if self.folder is not None:
             self.folder.write(df, batch_id)
             return
         spark = df.sparkSession
-        if self._batch_written(spark, batch_id):
-            return
-        append_jdbc(df, self.url, self.table, self.properties, self.column_types)
-        append_jdbc(spark.createDataFrame([(batch_id,)], "batch_id long"), self.url,
-                    self._ledger(), self.properties)
+        stage = f"{self.table}_stage_{batch_id}"
+        # Creates the target and the ledger on first use (no rows are written).
+        append_jdbc(df.limit(0), self.url, self.table, self.properties, self.column_types)
+        append_jdbc(spark.createDataFrame([], "batch_id long"), self.url, self._ledger(),
+                    self.properties)
+        writer = df.write.mode("overwrite").option("batchsize", "10000")
+        if self.column_types:
+            writer = writer.option("createTableColumnTypes", self.column_types)
+        writer.jdbc(self.url, stage, properties=self.properties)
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = ", ".join(dialect.quoteIdentifier(c) for c in df.columns)
+        conn = self._connect(spark)
+        try:
+            conn.setAutoCommit(False)
+            seen = conn.prepareStatement(f"SELECT 1 FROM {self._ledger()} WHERE batch_id = ?")
+            seen.setLong(1, batch_id)
+            if not seen.executeQuery().next():
+                conn.createStatement().executeUpdate(
+                    f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {stage}")
+                mark = conn.prepareStatement(f"INSERT INTO {self._ledger()} (batch_id) VALUES (?)")
+                mark.setLong(1, batch_id)
+                mark.executeUpdate()
+            conn.commit()
+            conn.setAutoCommit(True)
+            conn.createStatement().executeUpdate(f"DROP TABLE {stage}")
+        finally:
+            conn.close()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows now in the table."""

@@ -1,4 +1,4 @@
-"""Batch jobs against their DuckDB reference SQL on the smallest tables."""
+"""Batch jobs against DuckDB SQL of their expected results, on the smallest tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, duck, name):
+def test_matches_expected_sql(spark, small_dir, duck, name):
     fn, sql = CASES[name]
     df = fn(spark, small_dir)
     cols, expected = rows_of_sql(duck, sql)
