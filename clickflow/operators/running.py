@@ -26,9 +26,12 @@ from clickflow.operators.prefix import (
 )
 
 
-def _best_record():
-    # Largest timestamp first; on equal timestamps the smaller seq wins, which
-    # bitwise_not(seq) = -seq - 1 turns into "larger wins" without overflow.
+def best_record():
+    """The struct whose maximum is a user's best click.
+
+    Largest timestamp first; on equal timestamps the smaller seq wins, which
+    ``bitwise_not(seq) = -seq - 1`` turns into "larger wins" without overflow.
+    """
     return F.struct(F.col("timestamp").alias("timestamp"),
                     F.bitwise_not(F.col("seq")).alias("rank"),
                     F.col("seq").alias("seq"), F.col("url").alias("url"))
@@ -67,7 +70,7 @@ def running_max_by(clicks: DataFrame, *, plan: BucketPlan | None = None,
     earlier arrival wins, so a late click never replaces an earlier best.
     """
     out = running(clicks.select("seq", "user", "url", "timestamp"), ["user"], "seq",
-                  [max_of("best", _best_record)], plan=plan, rows_per_bucket=rows_per_bucket)
+                  [max_of("best", best_record)], plan=plan, rows_per_bucket=rows_per_bucket)
     return out.select("seq", F.col("best.seq").alias("best_seq"), "user",
                       F.col("best.url").alias("url"), F.col("best.timestamp").alias("timestamp"))
 
@@ -110,7 +113,7 @@ def running_max_final(clicks: DataFrame) -> DataFrame:
 
 def running_max_by_final(clicks: DataFrame) -> DataFrame:
     """``user, seq, url, timestamp``: the user's click with the largest timestamp."""
-    agg = clicks.groupBy("user").agg(F.max(_best_record()).alias("best"))
+    agg = clicks.groupBy("user").agg(F.max(best_record()).alias("best"))
     return agg.select("user", F.col("best.seq").alias("seq"), F.col("best.url").alias("url"),
                       F.col("best.timestamp").alias("timestamp"))
 

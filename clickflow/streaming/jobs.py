@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.render import event_review_text
+from clickflow.functions.time import watermark_from_max
 from clickflow.operators import event_time, transforms
 from clickflow.operators.prefix import count_rows, max_of, min_of
 from clickflow.operators.prefix import running as prefix_running
 from clickflow.operators.prefix import totals as prefix_totals
 from clickflow.operators.clicklog import parse_clicks
+from clickflow.operators.running import best_record
+from clickflow.operators.wordcount import batch_word_count
 from clickflow.sources.jdbc import RelationalTarget
 from clickflow.sources.kafka import TopicSink, decode_messages, to_records
 from clickflow.streaming.batches import BatchTable, UpsertLog
@@ -127,11 +130,9 @@ def start_running_max(clicks: DataFrame, output_dir: str, checkpoint: str,
 def start_running_max_by(clicks: DataFrame, output_dir: str, checkpoint: str,
                          trigger: Mapping | None = None) -> StreamingQuery:
     """``seq, best_seq, user, url, timestamp`` per arriving click."""
-    from clickflow.operators.running import _best_record
-
     return start_running(
         clicks.select("seq", "user", "url", "timestamp"), ["user"], ["seq"],
-        [max_of("best", _best_record)],
+        [max_of("best", best_record)],
         lambda d: d.select("seq", F.col("best.seq").alias("best_seq"), "user",
                            F.col("best.url").alias("url"),
                            F.col("best.timestamp").alias("timestamp")),
@@ -154,8 +155,6 @@ def start_watermark_audit(clicks: DataFrame, output_dir: str, checkpoint: str,
     The watermark is computed from the data, carrying the largest event time
     seen from batch to batch, so it does not depend on batch boundaries.
     """
-    from clickflow.functions.time import watermark_from_max
-
     return start_running(
         clicks.select("seq", "timestamp"), [], ["seq"],
         [max_of("seen", lambda: F.col("timestamp"))],
@@ -220,8 +219,6 @@ def read_upserted(spark: SparkSession, output_dir: str, keys: list[str]) -> Data
 def start_continuous_word_count(lines: DataFrame, output_dir: str, checkpoint: str,
                                 trigger: Mapping | None = None) -> StreamingQuery:
     """Upsert ``word, count`` for every word seen in a batch; counts never reset."""
-    from clickflow.operators.wordcount import batch_word_count
-
     table = UpsertLog(output_dir, ["word"])
     counts = batch_word_count(lines)
     return _each_batch(counts, lambda df, bid: table.write(df, bid), checkpoint, trigger,
