@@ -75,6 +75,27 @@ def running_max_by(clicks: DataFrame, *, plan: BucketPlan | None = None,
                       F.col("best.url").alias("url"), F.col("best.timestamp").alias("timestamp"))
 
 
+def running_max_and_max_by(clicks: DataFrame, *, plan: BucketPlan | None = None,
+                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``running_max`` and ``running_max_by`` from one scan.
+
+    ``seq, user, url, timestamp`` (the ``max`` form: first url, largest
+    timestamp) and ``best_seq, best_url, best_timestamp`` (the ``maxBy``
+    form).  All three running values share one window pass.
+    """
+    specs = [
+        min_of("first", lambda: F.struct(F.col("seq").alias("seq"), F.col("url").alias("url"))),
+        max_of("max_ts", lambda: F.col("timestamp")),
+        max_of("best", best_record),
+    ]
+    out = running(clicks.select("seq", "user", "url", "timestamp"), ["user"], "seq", specs,
+                  plan=plan, rows_per_bucket=rows_per_bucket)
+    return out.select("seq", "user", F.col("first.url").alias("url"),
+                      F.col("max_ts").alias("timestamp"), F.col("best.seq").alias("best_seq"),
+                      F.col("best.url").alias("best_url"),
+                      F.col("best.timestamp").alias("best_timestamp"))
+
+
 def most_active_user(clicks: DataFrame, *, plan: BucketPlan | None = None,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``seq, user, clicks``: the leader after every click.

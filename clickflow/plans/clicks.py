@@ -139,19 +139,22 @@ def running_max_report(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Running ``max`` and running ``maxBy`` per user as labelled text, one output.
 
-    Both branches read the same clicks and share one bucket plan; their rows
-    are labelled ``max:`` and ``maxBy:`` and unioned into one result.  With
+    Both running values come from one scan of the clicks; every click then
+    yields two lines, labelled ``max:`` and ``maxBy:``, in one result.  With
     ``output_dir`` the labelled lines are also written there as text files.
     """
-    from clickflow.operators.prefix import plan_buckets
-    from clickflow.sources.sinks import label_text, write_text
-
-    clicks = click_events(spark, tables_dir)
-    plan = plan_buckets(clicks, "seq")
-    highest = running.running_max(clicks, plan=plan)
-    best = running.running_max_by(clicks, plan=plan)
-    report = label_text(highest.select("seq", event_review_text().alias("value")), "max:") \
-        .unionByName(label_text(best.select("seq", event_review_text().alias("value")), "maxBy:"))
+    from clickflow.sources.sinks import write_text
+
+    both = running.running_max_and_max_by(click_events(spark, tables_dir))
+    lines = F.array(
+        F.struct(F.lit("max:").alias("branch"),
+                 event_review_text("user", "url", "timestamp").alias("text")),
+        F.struct(F.lit("maxBy:").alias("branch"),
+                 event_review_text("user", "best_url", "best_timestamp").alias("text")))
+    per_branch = both.select("seq", F.explode(lines).alias("line"))
+    report = per_branch.select(
+        "seq", F.col("line.branch").alias("branch"),
+        F.concat(F.col("line.branch"), F.lit("> "), F.col("line.text")).alias("value"))
     if output_dir:
         write_text(report, output_dir)
     return report
