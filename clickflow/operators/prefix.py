@@ -40,6 +40,10 @@ from pyspark.sql import types as T
 # holds at most this many rows of one key.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
+# A scan without a key spreads over at least the default parallelism in
+# buckets, but no bucket gets fewer rows than this.
+MIN_ROWS_PER_BUCKET = 50_000
+
 # A carry table of the global scan has one row per bucket; up to this many
 # rows it is broadcast, beyond it it is joined by a shuffle.
 BROADCAST_BUCKET_LIMIT = 1_000_000
@@ -98,21 +102,58 @@ class BucketPlan:
         return F.floor(order / F.lit(float(self.width))).cast("bigint")
 
 
-def plan_buckets(df: DataFrame, order: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> BucketPlan:
-    """Choose bucket widths from the range and size of the order column.
-
-    This runs one small aggregate (min, max, count of one column).
-    """
+@dataclass(frozen=True)
+class OrderStats:
+    """Smallest and largest order value and the row count of an input."""
+
+    lo: int | None
+    hi: int | None
+    n: int
+
+    def plan(self, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1,
+             min_rows_per_bucket: int | None = None) -> BucketPlan:
+        """Buckets of about ``rows_per_bucket`` rows at most.
+
+        ``min_buckets`` asks for at least that many buckets (used by scans
+        without a key, whose only parallelism is the bucket count), as long as
+        each keeps ``min_rows_per_bucket`` rows.
+        """
+        if self.lo is None:
+            return BucketPlan(width=1, count=1)
+        floor = MIN_ROWS_PER_BUCKET if min_rows_per_bucket is None else min_rows_per_bucket
+        buckets = math.ceil(self.n / rows_per_bucket)
+        if min_buckets > 1:
+            buckets = max(buckets, min(min_buckets, self.n // floor))
+        if buckets <= 1:
+            return BucketPlan(width=1, count=1)
+        span = self.hi - self.lo + 1
+        width = max(1, math.ceil(span / buckets))
+        return BucketPlan(width=width, count=math.ceil(span / width) + 1)
+
+
+def order_stats(df: DataFrame, order: str) -> OrderStats:
+    """One small aggregate: min, max and count of the order column."""
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
-    n = int(row["n"] or 0)
-    if n <= rows_per_bucket or row["lo"] is None:
-        return BucketPlan(width=1, count=1)
-    buckets = math.ceil(n / rows_per_bucket)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    width = max(1, math.ceil(span / buckets))
-    return BucketPlan(width=width, count=math.ceil(span / width) + 1)
+    lo, hi = row["lo"], row["hi"]
+    return OrderStats(None if lo is None else int(lo), None if hi is None else int(hi),
+                      int(row["n"] or 0))
+
+
+def plan_buckets(df: DataFrame, order: str,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 min_buckets: int = 1,
+                 min_rows_per_bucket: int | None = None) -> BucketPlan:
+    """Choose bucket widths from the range and size of the order column."""
+    return order_stats(df, order).plan(rows_per_bucket, min_buckets, min_rows_per_bucket)
+
+
+def scan_parallelism(df: DataFrame) -> int:
+    """The bucket count a scan without a key asks for: the cluster's default parallelism."""
+    try:
+        return int(df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        return 1
 
 
 def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
@@ -157,7 +198,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     order = [order] if isinstance(order, str) else list(order)
     if exclusive and len(order) != 1:
         raise ValueError("an exclusive frame needs exactly one order column")
-    plan = plan or plan_buckets(df, order[0], rows_per_bucket)
+    plan = plan or plan_buckets(df, order[0], rows_per_bucket,
+                                min_buckets=1 if keys else scan_parallelism(df))
     out_cols = df.columns
     frame_end = -1 if exclusive else Window.currentRow
 

@@ -21,8 +21,9 @@ from clickflow.operators.prefix import (
     count_rows,
     max_of,
     min_of,
-    plan_buckets,
+    order_stats,
     running,
+    scan_parallelism,
 )
 
 
@@ -107,14 +108,21 @@ def most_active_user(clicks: DataFrame, *, plan: BucketPlan | None = None,
     all rows in one task.
     """
     base = clicks.select("seq", "user")
-    plan = plan or plan_buckets(base, "seq", rows_per_bucket)
-    counted = running_clicks(base, plan=plan)
+    if plan is None:
+        # One aggregate, two plans: the keyed count splits only what is big,
+        # the global step also spreads over the cluster's parallelism.
+        stats = order_stats(base, "seq")
+        count_plan = stats.plan(rows_per_bucket)
+        leader_plan = stats.plan(rows_per_bucket, min_buckets=scan_parallelism(base))
+    else:
+        count_plan = leader_plan = plan
+    counted = running_clicks(base, plan=count_plan)
     leader = running(
         counted, [], "seq",
         [max_of("leader", lambda: F.struct(F.col("clicks").alias("clicks"),
                                            F.col("seq").alias("seq"),
                                            F.col("user").alias("user")))],
-        plan=plan)
+        plan=leader_plan)
     return leader.select("seq", F.col("leader.user").alias("user"),
                          F.col("leader.clicks").alias("clicks"))
 
