@@ -14,10 +14,13 @@ same batch id and the same input.  The writers here make that harmless:
 * :class:`BatchTable`: the rows of each batch, as a table partitioned by
   ``batch_id`` and ``attempt``.  One version per batch id also serves as a
   value carried from batch to batch (:meth:`BatchTable.latest_before`).
+* :class:`CarriedState`: per-key values carried between batches, of which
+  only the two newest versions are kept.
 * :class:`UpsertLog`: changed rows per key; reading it keeps the latest row
   of every key, which makes each batch an upsert (merge on read).
 
-Nothing here deletes files.  Commit markers are listed with one file-system
+Only :class:`CarriedState` deletes, and only versions it wrote itself in the
+same run.  Commit markers are listed with one file-system
 call; no Spark job is run to find them.
 """
 
@@ -105,11 +108,14 @@ class BatchTable:
 
     # Writing.
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write the batch unless it was already committed; True when written."""
+    def write(self, df: DataFrame, batch_id: int) -> str | None:
+        """Write the batch unless it was already committed.
+
+        Returns the attempt token when written, None when skipped.
+        """
         spark = df.sparkSession
         if self.committed(spark, batch_id):
-            return False
+            return None
         attempt = "a" + uuid.uuid4().hex[:16]
         write_text_file(spark, f"{self.path}/{_SCHEMA}", df.schema.json(), overwrite=True)
         (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
@@ -118,7 +124,10 @@ class BatchTable:
            .format(self.fmt).save(self.path))
         write_text_file(spark, f"{self.path}/{_COMMITS}/{batch_id}.{attempt}", "",
                         overwrite=False)
-        return True
+        return attempt
+
+    def attempt_folder(self, batch_id: int, attempt: str) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
 
     # Reading.
 
@@ -160,7 +169,7 @@ class BatchTable:
         if not earlier:
             return None
         latest = max(earlier)
-        folder = f"{self.path}/{BATCH_COLUMN}={latest}/{ATTEMPT_COLUMN}={earlier[latest]}"
+        folder = self.attempt_folder(latest, earlier[latest])
         if not path_exists(spark, folder):
             schema = self._schema(spark)
             return spark.createDataFrame([], schema) if schema is not None else None
@@ -172,6 +181,41 @@ class BatchTable:
         return self.latest_before(spark, max(commits) + 1) if commits else None
 
 
+class CarriedState:
+    """Values carried from micro-batch to micro-batch, one full version per batch.
+
+    A batch reads the latest committed version before it and writes its own.
+    Only the two newest versions can still be read (a replay of the next batch
+    needs the newest), so once a third is committed, versions that this
+    object wrote earlier in the same run are removed: storage stays at two
+    versions however long the stream runs.  Versions left by an earlier run
+    are never touched.
+    """
+
+    KEEP = 2
+
+    def __init__(self, path: str):
+        self.table = BatchTable(path)
+        self._written: list[tuple[int, str]] = []
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.table.committed(spark, batch_id)
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        return self.table.latest_before(spark, batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = self.table.write(df, batch_id)
+        if attempt is None:
+            return
+        self._written.append((batch_id, attempt))
+        spark = df.sparkSession
+        while len(self._written) > self.KEEP:
+            old_id, old_attempt = self._written.pop(0)
+            fs, hpath = _fs(spark, self.table.attempt_folder(old_id, old_attempt))
+            fs.delete(hpath, True)
+
+
 class UpsertLog:
     """A keyed table kept current by per-batch upserts of changed rows."""
 

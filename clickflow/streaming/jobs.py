@@ -35,7 +35,7 @@ from clickflow.operators.running import best_record
 from clickflow.operators.wordcount import batch_word_count
 from clickflow.sources.jdbc import RelationalTarget
 from clickflow.sources.kafka import TopicSink, decode_messages, to_records
-from clickflow.streaming.batches import BatchTable, UpsertLog
+from clickflow.streaming.batches import BatchTable, CarriedState, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -81,7 +81,7 @@ def start_running(stream: DataFrame, keys: list[str], order: list[str], specs: l
     spec) into the rows to write.
     """
     out = BatchTable(output_dir)
-    state = BatchTable(f"{output_dir}/_state")
+    state = CarriedState(f"{output_dir}/_state")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -172,8 +172,8 @@ def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
     global running maximum of (clicks, seq, user) from the carried leader.
     """
     out = BatchTable(output_dir)
-    counts_state = BatchTable(f"{output_dir}/_counts")
-    leader_state = BatchTable(f"{output_dir}/_leader")
+    counts_state = CarriedState(f"{output_dir}/_counts")
+    leader_state = CarriedState(f"{output_dir}/_leader")
     count = [count_rows("clicks")]
     lead = [max_of("leader", lambda: F.struct(F.col("clicks").alias("clicks"),
                                               F.col("seq").alias("seq"),

@@ -184,3 +184,15 @@ def test_half_written_attempt_is_not_read(spark, work):
     assert table.read(spark).count() == 2
     assert table.latest(spark).count() == 2
     assert not table.write(df, 0)
+
+
+def test_carried_state_keeps_two_versions(spark, work):
+    rows = make_clicks(12, 60)
+    feed = Feed(spark, work, rows, CLICK, 0, files=5)
+    feed.release(5)
+    jobs.run_to_end(jobs.start_running_clicks(feed.stream(), f"{work}/out", f"{work}/ck"))
+    kept = [name for name in os.listdir(f"{work}/out/_state") if name.startswith("batch_id=")
+            and os.listdir(f"{work}/out/_state/{name}")]
+    assert sorted(kept) == ["batch_id=3", "batch_id=4"]
+    assert rows_of(jobs.read_rows(spark, f"{work}/out")) == rows_of(
+        running.running_clicks(spark.createDataFrame(rows, CLICK)))
