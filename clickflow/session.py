@@ -29,6 +29,32 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def cluster_conf(cores: int, shuffle_bytes: int,
+                 partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Partition settings for a cluster of ``cores`` task slots.
+
+    ``shuffle_bytes`` is the largest shuffle a job is expected to write (the
+    projected columns of the biggest table, not its whole size).  Shuffle
+    partitions are sized to about ``partition_bytes`` each, at least two per
+    core and at most sixteen (more only multiplies shuffle blocks); adaptive
+    execution then merges small ones and splits skewed ones at run time.
+    Scan splits are ``partition_bytes`` of Parquet, so a task's input, and its
+    sort or aggregate buffer, fits executor memory and spills gracefully.
+    """
+    wanted = -(-shuffle_bytes // partition_bytes)
+    partitions = max(2 * cores, min(wanted, 16 * cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "clickflow",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
