@@ -17,7 +17,8 @@ same batch id and the same input.  The writers here make that harmless:
 * :class:`CarriedState`: per-key values carried between batches, of which
   only the two newest versions are kept.
 * :class:`UpsertLog`: changed rows per key; reading it keeps the latest row
-  of every key, which makes each batch an upsert (merge on read).
+  of every key, which makes each batch an upsert (merge on read), starting
+  from the latest periodic snapshot.
 
 Only :class:`CarriedState` deletes, and only versions it wrote itself in the
 same run.  Commit markers are listed with one file-system
@@ -217,22 +218,48 @@ class CarriedState:
 
 
 class UpsertLog:
-    """A keyed table kept current by per-batch upserts of changed rows."""
+    """A keyed table kept current by per-batch upserts of changed rows.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    Every ``snapshot_every`` batches the current table is also written as a
+    snapshot (under ``_snapshots``, keyed by the batch id it covers).  Reading
+    takes the latest committed snapshot plus only the batches after it, so
+    the work of a read does not grow with the age of the stream.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 50):
         self.table = BatchTable(path)
+        self.snapshots = BatchTable(f"{self.table.path}/_snapshots")
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         self.table.write(changed, batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0 and \
+                not self.snapshots.committed(spark, batch_id):
+            self.snapshots.write(self._current(spark, upto=batch_id), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the row of each key from its latest batch.
+        """The current table: the row of each key from its latest batch."""
+        return self._current(spark)
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The row of each key from its latest batch up to ``upto`` (all when None).
 
         A grouped ``max_by`` keeps one partial row per key and task before the
         shuffle, however many batches touched a key.  Null keys form one key.
         """
         rows = self.table.read(spark, keep_batch_id=True)
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+        snaps = {b: a for b, a in self.snapshots.commits(spark).items()
+                 if upto is None or b <= upto}
+        if snaps:
+            base_id = max(snaps)
+            base = self.snapshots.latest_before(spark, base_id + 1)
+            # Filters on the partition column: batches up to the snapshot are not read.
+            rows = rows.where(F.col(BATCH_COLUMN) > base_id).unionByName(
+                base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("bigint")))
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))

@@ -196,3 +196,16 @@ def test_carried_state_keeps_two_versions(spark, work):
     assert sorted(kept) == ["batch_id=3", "batch_id=4"]
     assert rows_of(jobs.read_rows(spark, f"{work}/out")) == rows_of(
         running.running_clicks(spark.createDataFrame(rows, CLICK)))
+
+
+def test_upsert_log_reads_from_snapshots(spark, work):
+    from clickflow.streaming.batches import UpsertLog
+
+    log = UpsertLog(f"{work}/u", ["k"], snapshot_every=2)
+    # Five batches of changed rows: "b" last changes in batch 1, the null key in batch 3.
+    batches = [[("a", 1), ("b", 1)], [("a", 2), ("b", 5)], [("a", 3)], [(None, 7)], [("a", 4)]]
+    for batch_id, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k string, n long"), batch_id)
+    assert sorted(log.snapshots.commits(spark)) == [1, 3]
+    got = sorted(log.read(spark).collect(), key=lambda r: repr(r["k"]))
+    assert [(r["k"], r["n"]) for r in got] == [("a", 4), ("b", 5), (None, 7)]
