@@ -114,3 +114,29 @@ def test_one_bucket_global_scan_is_flagged(spark, small_dir):
     # The check itself: a global scan kept in one bucket sends raw rows to one task.
     df = event_time.watermark_audit(click_events(spark, small_dir), plan=BucketPlan(1, 1))
     assert [n for n in single_partition_inputs(df) if "Aggregate" not in n]
+
+
+# Scans without a key keep inputs under two minimum-size buckets in one task;
+# above that they are cut into buckets (see the forced plans above).
+SMALL_INPUT_GLOBAL_SCANS = {"watermark_audit", "late_clicks", "click_process_trace",
+                            "most_active_user", "reading_time_trace"}
+
+
+@pytest.mark.parametrize("job", [j for j in BATCH_JOBS
+                                 if j.__name__ not in SMALL_INPUT_GLOBAL_SCANS],
+                         ids=lambda f: f.__name__)
+def test_batch_jobs_send_only_summaries_to_one_task(spark, small_dir, job):
+    inputs = single_partition_inputs(job(spark, small_dir))
+    assert all("Aggregate" in n for n in inputs), inputs
+
+
+def test_global_scans_split_once_inputs_are_large():
+    from clickflow.operators.prefix import MIN_ROWS_PER_BUCKET, OrderStats
+
+    small = OrderStats(lo=0, hi=10**6, n=2 * MIN_ROWS_PER_BUCKET - 1)
+    assert small.plan(min_buckets=8).count == 1
+    large = OrderStats(lo=0, hi=10**6, n=4 * MIN_ROWS_PER_BUCKET)
+    assert large.plan(min_buckets=8).count >= 4
+    assert large.plan().count == 1
+    huge = OrderStats(lo=0, hi=10**12, n=10**10)
+    assert huge.plan(min_buckets=8).count >= 10**10 // 2_000_000
