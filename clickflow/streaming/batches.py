@@ -38,6 +38,12 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 _COMMITS = "_commits"
+
+# Up to this many committed batches, readers filter on them inline (and prune
+# partitions before listing files); beyond it they semi-join a table of them,
+# broadcast up to the second limit (about 30 bytes per batch).
+INLINE_COMMIT_LIMIT = 10_000
+BROADCAST_COMMIT_LIMIT = 1_000_000
 _SCHEMA = "_schema.json"
 
 
@@ -154,9 +160,19 @@ class BatchTable:
         is opened.
         """
         rows = self._load(spark, self.path, partitioned=True)
-        committed = [f"{b}.{a}" for b, a in self.commits(spark).items()]
-        rows = rows.where(F.concat_ws(".", F.col(BATCH_COLUMN).cast("string"),
-                                      F.col(ATTEMPT_COLUMN)).isin(committed))
+        commits = self.commits(spark)
+        if len(commits) <= INLINE_COMMIT_LIMIT:
+            committed = [f"{b}.{a}" for b, a in commits.items()]
+            rows = rows.where(F.concat_ws(".", F.col(BATCH_COLUMN).cast("string"),
+                                          F.col(ATTEMPT_COLUMN)).isin(committed))
+        else:
+            # Too many to inline in the plan: a semi-join on a table of the pairs,
+            # broadcast while its exactly known row count stays small.
+            pairs = spark.createDataFrame(list(commits.items()),
+                                          f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+            if len(commits) <= BROADCAST_COMMIT_LIMIT:
+                pairs = F.broadcast(pairs)
+            rows = rows.join(pairs, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
         rows = rows.drop(ATTEMPT_COLUMN)
         return rows if keep_batch_id else rows.drop(BATCH_COLUMN)
 

@@ -209,3 +209,15 @@ def test_upsert_log_reads_from_snapshots(spark, work):
     assert sorted(log.snapshots.commits(spark)) == [1, 3]
     got = sorted(log.read(spark).collect(), key=lambda r: repr(r["k"]))
     assert [(r["k"], r["n"]) for r in got] == [("a", 4), ("b", 5), (None, 7)]
+
+
+def test_many_commits_are_joined_not_inlined(spark, work, monkeypatch):
+    from clickflow.streaming import batches
+
+    table = BatchTable(f"{work}/t")
+    for batch_id in range(4):
+        table.write(spark.createDataFrame([(batch_id,)], "x long"), batch_id)
+    monkeypatch.setattr(batches, "INLINE_COMMIT_LIMIT", 2)
+    assert sorted(r["x"] for r in table.read(spark).collect()) == [0, 1, 2, 3]
+    monkeypatch.setattr(batches, "BROADCAST_COMMIT_LIMIT", 2)
+    assert sorted(r["x"] for r in table.read(spark).collect()) == [0, 1, 2, 3]
