@@ -2,8 +2,7 @@
 
 A column's UTF-8 bytes are hashed where they lie, without making a Python string
 for each word.  Each hash is a polynomial over the bytes modulo 2^64, taken from
-running sums, so the hash of any substring costs two look-ups.  Words are the runs
-between ASCII white space, and A-Z count as a-z.
+running sums, so the hash of any substring costs two look-ups.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WHITE_SPACE = (0x20, *range(0x09, 0x0E))
+WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
+PUNCTUATION = bytes(x for x in range(0x21, 0x7F) if not chr(x).isalnum())
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 BLOCK_BYTES = 4 << 20
 
@@ -40,14 +40,17 @@ def blocks(bounds: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, i
 
 
 class Hasher:
-    """Hashes words and substrings of byte arrays; keeps the powers of its base between calls."""
+    """Hashes words and substrings of byte arrays; keeps the powers of its base between calls.
 
-    def __init__(self, fold_case: bool = True):
+    Words are the runs between ``separators``.  With ``fold_case``, A-Z count as a-z.
+    """
+
+    def __init__(self, fold_case: bool = True, separators: bytes = WHITE_SPACE):
         self.codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         if fold_case:
             self.codes[0x41:0x5B] = self.codes[0x61:0x7B]
         self.space = np.zeros(256, bool)
-        self.space[list(WHITE_SPACE)] = True
+        self.space[list(separators)] = True
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _grow(self, size: int) -> None:
@@ -68,20 +71,37 @@ class Hasher:
     def between(self, sums: np.ndarray, start, end) -> np.ndarray:
         return mixed((sums[end] - sums[start]) * self.inverses[start])
 
-    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every word of these values in order, and the bounds of each value's words."""
+    def word_spans(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where every word begins and ends; no word reaches from one value into the next."""
         if not len(data):
-            return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         inside = ~self.space[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[bounds] = True
         start, end = inside.copy(), inside.copy()
         start[1:] &= ~inside[:-1] | edge[1:-1]
         end[:-1] &= ~inside[1:] | edge[1:-1]
-        start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
+        return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every word of these values in order, and the bounds of each value's words."""
+        start, end = self.word_spans(data, bounds)
         return self.between(self.sums(data), start, end), np.searchsorted(start, bounds)
 
 
+    def word(self, text: str) -> int:
+        """The hash that ``words`` gives this word."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        return int(self.between(self.sums(data), np.array([0]), np.array([len(data)]))[0])
+
+    def sequences(self, words: np.ndarray) -> np.ndarray:
+        """Running sums over word hashes, from which ``between`` takes the hash of any word sequence."""
+        self._grow(len(words))
+        out = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * self.powers[:len(words)], out=out[1:])
+        return out
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers evenly."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

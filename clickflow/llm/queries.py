@@ -6,8 +6,9 @@ Each function takes a session and the folder that holds the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.llm import packing, token_planes
+from clickflow.llm import decontamination, licences, line_runs, packing, spotsigs, token_planes, toxicity
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
@@ -23,3 +24,34 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-planes")
     token_planes.write_token_planes(read_table(spark, sf_dir, "documents"), path, default_tokenizer())
     return token_planes.read_token_planes(spark, path)
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint all documents, and see how close an edited copy and the next document come."""
+    return spotsigs.compare_with_edited(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents that keep text after later copies of line runs are deleted."""
+    return line_runs.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of a benchmark item in any document."""
+    return decontamination.find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, with weights from the labelled ones that aren't held out."""
+    docs, labels, path = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), fresh_dir(spark, "toxicity")
+    docs.select("doc_id", toxicity.pattern(F.col("text"), *toxicity.learn_stems(docs, labels)).alias("pattern")).write.parquet(path)
+    patterns = spark.read.parquet(path)
+    weights = toxicity.learn_weights(patterns, labels)
+    return (patterns.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                            toxicity.score(F.col("pattern"), weights).alias("score"), "pattern")
+            .select("doc_id", "held_out", "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "pattern"))
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licences.find_licences(read_table(spark, sf_dir, "documents"))
