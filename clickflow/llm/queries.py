@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontamination, licences, line_runs, packing, spotsigs, token_planes, toxicity
+from clickflow.llm import class_model, decontamination, licences, line_runs, packing, spotsigs, token_planes, toxicity
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
@@ -55,3 +55,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document states."""
     return licences.find_licences(read_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a class-based model of those that aren't held out."""
+    return class_model.score_texts(read_table(spark, sf_dir, "documents"))
