@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import class_model, decontamination, licences, line_runs, packing, spotsigs, token_planes, toxicity
+from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, spotsigs, token_planes, toxicity
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
@@ -60,3 +60,9 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a class-based model of those that aren't held out."""
     return class_model.score_texts(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to: three-word shingles, 85 % alike."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("row", F.monotonically_increasing_id())
+    return near_duplicates.duplicate_groups(docs, 3, 85).select("doc_id", "n_shingles", "component_id", "kept")
