@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, spotsigs, token_planes, toxicity
+from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, repeated_bytes, spotsigs, token_planes, toxicity
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
@@ -66,3 +66,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to: three-word shingles, 85 % alike."""
     docs = read_table(spark, sf_dir, "documents").withColumn("row", F.monotonically_increasing_id())
     return near_duplicates.duplicate_groups(docs, 3, 85).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that stand elsewhere too."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
