@@ -125,4 +125,5 @@ def best_fit(pieces: DataFrame, length: int = 1024, n_pieces: int | None = None,
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids: bool = False) -> DataFrame:
     """Encode, cut and pack a stored table of documents; see :func:`token_pieces` and :func:`best_fit`."""
-    return best_fit(token_pieces(docs, tokenizer, length, with_ids), length, n_pieces=docs.count())
+    return best_fit(token_pieces(docs, tokenizer, length, with_ids), length, n_pieces=docs.count(),
+                    pieces_per_task=PIECES_PER_TASK // 4 if with_ids else PIECES_PER_TASK)

@@ -256,3 +256,14 @@ def learn_weights(patterns: DataFrame, labels: DataFrame) -> dict[str, float]:
 def score(found: Column, weights: dict[str, float]) -> Column:
     """The toxicity of a pattern, from 0 to 1."""
     return F.element_at(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]), found)
+
+
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts that score as toxic.  All columns are kept; null and empty texts stay.
+
+    ``docs`` is read several times, so it should be a stored table.
+    """
+    stems = learn_stems(docs, labels)
+    rows = docs.select(F.struct("*").alias("doc"), pattern(F.col("text"), *stems).alias("pattern"))
+    weights = learn_weights(rows.select("doc.doc_id", "pattern"), labels)
+    return rows.filter(score(F.col("pattern"), weights) < THRESHOLD).select("doc.*")
