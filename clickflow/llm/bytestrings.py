@@ -15,7 +15,7 @@ import pyarrow as pa
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(x for x in range(0x21, 0x7F) if not chr(x).isalnum())
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
