@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from clickflow.llm.tokens import Encoder
+from clickflow.llm.tokens import Encoder, small_batches
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, spread bigint"
 END_ID = 2
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids:
 
     def cut(batches):
         encoder, at = Encoder.of_worker(spec), (TaskContext.get().partitionId() << 33)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, kept = [], []
             texts = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts):

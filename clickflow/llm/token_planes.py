@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.tokens import Encoder
+from clickflow.llm.tokens import Encoder, small_batches
 
 SEGMENT = ("part int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
            "planes int, index array<int>, data binary")
@@ -88,7 +88,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer: str, planes: int =
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, kinds)],
                                               ["part", "first_id", "n_ids", "doc_ids", "lengths", "planes", "index", "data"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()]))
             for doc_id, ids in rows:
                 doc_ids.append(doc_id)

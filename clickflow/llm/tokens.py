@@ -17,13 +17,15 @@ import types
 
 import numpy as np
 
+from clickflow.llm.bytestrings import blocks, utf8
+
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 #: Every cut is one that the tokenizer makes too: before a space that a word follows,
 #: around white space, and between Latin letters and the punctuation after them.
 UNITS = (rf" ?[{LATIN}]++(?=[{WHITE_SPACE}.,;:!?]|\Z)| ?[^{WHITE_SPACE}]+"
          rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 96 << 20
 TEXTS_AT_ONCE = 256
 
 
@@ -32,6 +34,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def small_batches(batches, column: str = "text"):
+    """The same rows in batches with at most a few MB of text each, so that memory doesn't follow Arrow's batch size."""
+    for batch in batches:
+        for first, last in blocks(utf8(batch.column(column))[1], 4 << 20):
+            yield batch.slice(first, last - first)
+
+
 def worker_state(name: str, make):
     """An object that later tasks in the same Python worker find again."""
     store = sys.modules.setdefault("clickflow_worker_state", types.ModuleType("clickflow_worker_state"))
