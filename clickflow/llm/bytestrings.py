@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(x for x in range(0x21, 0x7F) if not chr(x).isalnum())
@@ -18,6 +19,11 @@ BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 BLOCK_BYTES = 1 << 20
 
 
+def small_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of at most 8 MB, which bounds the memory beside the JVM's heap for long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the bounds of its values in them; a null is an empty text."""
     if column.null_count:

@@ -41,7 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids:
         spec = file.read()
 
     def cut(batches):
-        encoder, at = Encoder.of_worker(spec), (TaskContext.get().partitionId() << 33)
+        # with ids, the task needs its memory for them afterwards
+        encoder, at = Encoder(spec) if with_ids else Encoder.of_worker(spec), (TaskContext.get().partitionId() << 33)
         for batch in small_batches(batches):
             rows, kept = [], []
             texts = encoder.encode([t or "" for t in batch.column(1).to_pylist()])

@@ -9,41 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, repeated_bytes, spotsigs, token_planes, toxicity
+from clickflow.llm.bytestrings import small_arrow_batches
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
 
 
+def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    small_arrow_batches(spark)
+    return read_table(spark, sf_dir, "documents")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1,024 ids; a row for each piece."""
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), default_tokenizer())
+    return packing.pack_documents(documents(spark, sf_dir), default_tokenizer())
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the ids of all documents as byte planes, read the files back and list the documents in them."""
     path = fresh_dir(spark, "token-planes")
-    token_planes.write_token_planes(read_table(spark, sf_dir, "documents"), path, default_tokenizer())
+    token_planes.write_token_planes(documents(spark, sf_dir), path, default_tokenizer())
     return token_planes.read_token_planes(spark, path)
 
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint all documents, and see how close an edited copy and the next document come."""
-    return spotsigs.compare_with_edited(read_table(spark, sf_dir, "documents"))
+    return spotsigs.compare_with_edited(documents(spark, sf_dir))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents that keep text after later copies of line runs are deleted."""
-    return line_runs.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return line_runs.remove_repeated_lines(documents(spark, sf_dir))
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of a benchmark item in any document."""
-    return decontamination.find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return decontamination.find_passages(documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, with weights from the labelled ones that aren't held out."""
-    docs, labels, path = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), fresh_dir(spark, "toxicity")
+    docs, labels, path = documents(spark, sf_dir), read_table(spark, sf_dir, "labels"), fresh_dir(spark, "toxicity")
     docs.select("doc_id", toxicity.pattern(F.col("text"), *toxicity.learn_stems(docs, labels)).alias("pattern")).write.parquet(path)
     patterns = spark.read.parquet(path)
     weights = toxicity.learn_weights(patterns, labels)
@@ -54,23 +60,23 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document states."""
-    return licences.find_licences(read_table(spark, sf_dir, "documents"))
+    return licences.find_licences(documents(spark, sf_dir))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a class-based model of those that aren't held out."""
-    return class_model.score_texts(read_table(spark, sf_dir, "documents"))
+    return class_model.score_texts(documents(spark, sf_dir))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to: three-word shingles, 85 % alike."""
-    docs = read_table(spark, sf_dir, "documents").withColumn("row", F.monotonically_increasing_id())
+    docs = documents(spark, sf_dir).withColumn("row", F.monotonically_increasing_id())
     return near_duplicates.duplicate_groups(docs, 3, 85).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without 400-byte strings that stand elsewhere too."""
-    found = repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, sf_dir))
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
