@@ -62,9 +62,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        parts = json.loads(spec)
-        cutter = parts.get("pre_tokenizer") or {}
-        self.by_word = (not parts.get("normalizer") and cutter.get("type") == "ByteLevel"
+        cutter = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
+        self.by_word = (not self.tokenizer.normalizer and cutter.get("type") == "ByteLevel"
                         and cutter.get("use_regex", True) and not cutter.get("add_prefix_space"))
         self.units = re.compile(UNITS)
         self.known: dict[str, bytes] = {}
