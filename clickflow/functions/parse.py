@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import split_fields
 
 # Characters removed by a Java-style trim(): every code point up to U+0020.
-_TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+_TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -30,18 +30,22 @@ def ts_text(ms: Column | str) -> Column:
     digit always kept, so 1000 gives ``1970-01-01 00:00:01.0``, 1230 gives
     ``...01.23`` and 1001 gives ``...01.001``.  The text is assembled from the
     parts of a ``TIMESTAMP_NTZ``, which carry no time zone, so it does not
-    depend on the session time zone.
+    depend on the session time zone.  Dates repeat every 400 years, so they are
+    taken within one such period and any 64-bit time has a text.
     """
     ms = _col(ms)
+    period = F.lit(400 * 365 * 86_400_000 + 97 * 86_400_000)
+    periods = F.call_function("div", ms, period) - F.when(ms % period < 0, 1).otherwise(0)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    wall = F.timestamp_add("MILLISECOND", ms, epoch)
+    wall = F.timestamp_add("MILLISECOND", F.pmod(ms, period), epoch)
+    year = (F.year(wall) + 400 * periods).cast("string")
 
     def two(part: Column) -> Column:
         return F.lpad(part.cast("string"), 2, "0")
 
     millis = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
     return F.concat(
-        F.lpad(F.year(wall).cast("string"), 4, "0"), F.lit("-"), two(F.month(wall)), F.lit("-"),
+        F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), F.lit("-"), two(F.month(wall)), F.lit("-"),
         two(F.dayofmonth(wall)), F.lit(" "), two(F.hour(wall)), F.lit(":"),
         two(F.minute(wall)), F.lit(":"), two(F.second(wall)), F.lit("."),
         F.regexp_replace(millis, "0{1,2}$", ""))

@@ -97,6 +97,8 @@ class BucketPlan:
     count: int
 
     def bucket(self, order: Column) -> Column:
+        if self.count <= 1:
+            return F.lit(0).cast("bigint")
         # floor(order / width) never decreases along the order column, which is
         # all the scan needs; it cannot overflow.
         return F.floor(order / F.lit(float(self.width))).cast("bigint")

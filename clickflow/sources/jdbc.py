@@ -2,30 +2,27 @@
 
 :class:`RelationalTarget` appends rows to a table such as ``clicks(user, url)``.
 When a JDBC URL is given it writes through JDBC, creating the table with
-column types wide enough for long URLs; otherwise it keeps the rows as a
+the database's own type for long text; otherwise it keeps the rows as a
 Parquet table in a folder, for places without a database.
 
 For streams, :meth:`RelationalTarget.append_batch` inserts every micro-batch
 exactly once.  Executors write the batch's rows in parallel into a staging
 table of that batch (overwritten if the batch runs again).  One database
 transaction then copies the staged rows into the target and records the
-batch id in a ledger table, unless the ledger already holds it.  A batch
+job and batch id in a ledger table, unless the ledger already holds it.  A batch
 replayed after a failure therefore either finds its id in the ledger or finds
 nothing of it in the target.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.streaming.batches import BatchTable
 
-# Column types for the clicks table: names stay short, URLs may be search
-# pages of several thousand characters.
-CLICKS_COLUMN_TYPES = "user VARCHAR(512), url VARCHAR(16000)"
-
 # Session setting naming the JDBC URL of the clicks database, if any.
 JDBC_URL_KEY = "spark.clickflow.jdbc.url"
 
@@ -45,7 +42,7 @@ class RelationalTarget:
 
     def __init__(self, table: str, url: str | None = None, folder: str | None = None,
                  properties: Mapping[str, str] | None = None,
-                 column_types: str | None = CLICKS_COLUMN_TYPES):
+                 column_types: str | None = None):
         if not url and not folder:
             raise ValueError("name a JDBC URL or a folder for the table")
         self.table = table
@@ -80,16 +77,23 @@ class RelationalTarget:
             return
         append_jdbc(df, self.url, self.table, self.properties, self.column_types)
 
-    def append_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Append the rows of one micro-batch exactly once."""
+    def stage_table(self, job: str, batch_id: int) -> str:
+        """The staging table of one job's batch; jobs that share the target have their own."""
+        return f"{self.table}_stage_{hashlib.sha256(job.encode()).hexdigest()[:12]}_{batch_id}"
+
+    def append_batch(self, df: DataFrame, batch_id: int, job: str = "") -> None:
+        """Append the rows of one micro-batch exactly once.
+
+        Batch ids begin at 0 for every checkpoint, so ``job`` tells jobs apart.
+        """
         if self.folder is not None:
             self.folder.write(df, batch_id)
             return
         spark = df.sparkSession
-        stage = f"{self.table}_stage_{batch_id}"
+        stage = self.stage_table(job, batch_id)
         # Creates the target and the ledger on first use (no rows are written).
         append_jdbc(df.limit(0), self.url, self.table, self.properties, self.column_types)
-        append_jdbc(spark.createDataFrame([], "batch_id long"), self.url, self._ledger(),
+        append_jdbc(spark.createDataFrame([], "job string, batch_id long"), self.url, self._ledger(),
                     self.properties)
         writer = df.write.mode("overwrite").option("batchsize", "10000")
         if self.column_types:
@@ -100,13 +104,15 @@ class RelationalTarget:
         conn = self._connect(spark)
         try:
             conn.setAutoCommit(False)
-            seen = conn.prepareStatement(f"SELECT 1 FROM {self._ledger()} WHERE batch_id = ?")
-            seen.setLong(1, batch_id)
+            seen = conn.prepareStatement(f"SELECT 1 FROM {self._ledger()} WHERE job = ? AND batch_id = ?")
+            seen.setString(1, job)
+            seen.setLong(2, batch_id)
             if not seen.executeQuery().next():
                 conn.createStatement().executeUpdate(
                     f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {stage}")
-                mark = conn.prepareStatement(f"INSERT INTO {self._ledger()} (batch_id) VALUES (?)")
-                mark.setLong(1, batch_id)
+                mark = conn.prepareStatement(f"INSERT INTO {self._ledger()} (job, batch_id) VALUES (?, ?)")
+                mark.setString(1, job)
+                mark.setLong(2, batch_id)
                 mark.executeUpdate()
             conn.commit()
             conn.setAutoCommit(True)

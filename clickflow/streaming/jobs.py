@@ -260,13 +260,13 @@ def read_current_top_user(spark: SparkSession, output_dir: str) -> DataFrame:
 # Windows closed by the watermark.
 
 def start_url_view_count(clicks: DataFrame, output_dir: str, checkpoint: str,
-                         size: str = "1 hour", delay: str = "0 seconds",
+                         size: str = "1 hour", delay: str = "5 days",
                          trigger: Mapping | None = None) -> StreamingQuery:
     """``url, count, window_start, window_end`` per closed event-time window.
 
     A window is written once the event-time watermark (largest event time
-    minus ``delay``) passes its end; clicks older than the watermark when they
-    arrive are dropped, as a bounded-lateness stream requires.
+    minus ``delay``) passes its end.  Clicks come up to three days late, and a
+    client's clock may run two days ahead, so the default delay loses none.
     """
     timed = event_time.with_event_time(clicks, delay=delay)
     counts = timed.groupBy("url", F.window("event_time", size)).agg(
@@ -283,7 +283,7 @@ def start_click_db_load(clicks: DataFrame, target: RelationalTarget, checkpoint:
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Append ``user, url`` of every click to the target table, each batch once."""
     return _each_batch(clicks.select("user", "url"),
-                       lambda df, bid: target.append_batch(df, bid), checkpoint, trigger)
+                       lambda df, bid: target.append_batch(df, bid, checkpoint), checkpoint, trigger)
 
 
 def start_kafka_click_read(records: DataFrame, output_dir: str, checkpoint: str,
@@ -336,7 +336,8 @@ def start_topic_click_db_load(records: DataFrame, target: RelationalTarget, quar
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = _parse_records(batch).persist()
         try:
-            target.append_batch(parsed.where(F.col("p.ok")).select("p.user", "p.url"), batch_id)
+            target.append_batch(parsed.where(F.col("p.ok")).select("p.user", "p.url"), batch_id,
+                                checkpoint)
             quarantine.write(parsed.where(~F.col("p.ok")).select(
                 "partition", "offset", F.col("raw").alias("value")), batch_id)
         finally:

@@ -29,11 +29,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a table's Parquet files: ``<folder>/<name>.parquet`` or ``<folder>/<name>/``.
+    """Stream the table ``<folder>/<name>.parquet``.
 
     A table stored as one file in a shared folder is selected by a file-name
     filter; a table stored as a folder of part files streams file by file.
     """
     schema = TABLE_SCHEMAS[name]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return file_stream(spark, path.toString(), schema, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger,
                        glob=f"{name}.parquet")

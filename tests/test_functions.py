@@ -103,3 +103,19 @@ def test_record_texts(spark):
 def test_decode_utf8(spark, payload, text):
     # Byte strings made up for the test, some deliberately not valid UTF-8.
     assert one(spark, decode_utf8(F.col("v")), payload, "v binary") == text
+
+
+def test_line_ends_of_other_scripts_are_no_part_of_a_number(spark):
+    from clickflow.functions.parse import parse_click_line
+
+    lines = spark.createDataFrame([("a b 12",), ("a b 12\u0085",), ("a b 12 ",), ("a b 12\r",)], "value string")
+    assert [r.ok for r in lines.select(parse_click_line("value")["ok"].alias("ok")).collect()] == [True, False, False, True]
+
+
+def test_any_64_bit_time_has_a_text(spark):
+    from clickflow.functions.time import ts_text
+
+    times = spark.createDataFrame([(1001,), (999_999_999_999_999,), (2**63 - 1,), (-2**63,)], "ms long")
+    found = [r.t for r in times.select(ts_text("ms").alias("t")).collect()]
+    assert found[:2] == ["1970-01-01 00:00:01.001", "33658-09-27 01:46:39.999"] and all(found)
+    assert found[2].startswith("292278994-08-17 07:12:55")

@@ -105,3 +105,23 @@ def test_text_file_word_count_splits_every_line_end(spark, work):
         f.write("a\n\n")
     got = dict(text.text_file_word_count(spark, folder).collect())
     assert got == {"a": 3, "b": 1, "c": 1, "": 2, "d": 1}
+
+
+def test_a_table_stored_as_a_folder_streams_whole(spark, small_dir, work):
+    from clickflow.streaming.sources import table_stream
+
+    spark.read.parquet(f"{small_dir}/text_lines.parquet").repartition(3).write.parquet(f"{work}/text_lines.parquet")
+    for folder in (small_dir, work):
+        name = f"lines_{len(folder)}"
+        query = (table_stream(spark, folder, "text_lines").writeStream.format("memory").queryName(name)
+                 .option("checkpointLocation", f"{work}/{name}").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(name).count() == spark.read.parquet(f"{small_dir}/text_lines.parquet").count() > 0
+
+
+def test_jobs_that_share_a_table_stage_apart():
+    from clickflow.sources.jdbc import RelationalTarget
+
+    target = RelationalTarget("clicks", url="jdbc:example:none")
+    assert target.stage_table("first", 0) != target.stage_table("second", 0)
+    assert target.column_types is None
