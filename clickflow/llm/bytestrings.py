@@ -7,7 +7,8 @@ running sums, so the hash of any substring costs two look-ups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,23 @@ def small_arrow_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
+def free_memory() -> None:
+    """Give memory that isn't in use back to the system, which neither Arrow nor the C library does by itself."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def freeing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, with its memory freed at the end: Python workers stay for later tasks, beside the JVM's heap."""
+    def run(batches):
+        yield from task(batches)
+        free_memory()
+
+    return run
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the bounds of its values in them; a null is an empty text."""
     if column.null_count:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.bytestrings import Hasher, blocks, utf8
+from clickflow.llm.bytestrings import Hasher, blocks, freeing, utf8
 from clickflow.session import fresh_dir
 
 END = np.uint64(1)  # the hash of the token that ends each text and stands before it
@@ -64,7 +64,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(endings[first].astype(np.int32))],
                                                  ["word", "n", "ending"])
 
-    return (docs.filter("not held_out").select("text").mapInArrow(count, "word bigint, n bigint, ending int")
+    return (docs.filter("not held_out").select("text").mapInArrow(freeing(count), "word bigint, n bigint, ending int")
             .groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")))
 
 
@@ -130,7 +130,7 @@ def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(table[pairs])], ["pair", "n"])
 
-    found = (docs.filter("not held_out").select("text").mapInArrow(count, "pair int, n bigint")
+    found = (docs.filter("not held_out").select("text").mapInArrow(freeing(count), "pair int, n bigint")
              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     table = np.zeros(size * size)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
@@ -241,7 +241,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     *[pa.nulls(m, pa.float64())] * 2, pa.array(words.view(np.int64)), pa.array(unseen)], names)
 
     (docs.withColumn("row", F.monotonically_increasing_id())
-     .mapInArrow(score, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
+     .mapInArrow(freeing(score), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
                         "score double, word bigint, unseen double").write.parquet(paths[1]))
     scored = spark.read.parquet(paths[1])
     rare = scored.filter("word is not null").select("row", "word", "unseen").join(counts.select("word", "n"), "word", "left")

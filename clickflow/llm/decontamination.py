@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, utf8
+from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, free_memory, freeing, utf8
 
 PIECE_WORDS = 6
 ITEM_BYTES_AT_ONCE = 16 << 20
@@ -129,7 +129,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     docs, out = docs.select("doc_id", "text"), None
     for block in item_blocks(items):
-        found = docs.mapInArrow(search(block), columns)
+        found = docs.mapInArrow(freeing(search(block)), columns)
         out = found if out is None else out.union(found)
     return out
 
@@ -139,7 +139,9 @@ def has_passage(text: Column, items: DataFrame) -> Column:
     def check(block):
         @F.pandas_udf(BooleanType())
         def found(texts: pd.Series) -> pd.Series:
-            return pd.Series([bool(x) for x in block.find(pa.array(texts, pa.string(), from_pandas=True))])
+            hits = [bool(x) for x in block.find(pa.array(texts, pa.string(), from_pandas=True))]
+            free_memory()
+            return pd.Series(hits)
         return found(text)
 
     out = F.lit(False)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickflow.llm.bytestrings import Hasher, blocks, mixed, utf8
+from clickflow.llm.bytestrings import Hasher, blocks, free_memory, freeing, mixed, utf8
 from clickflow.session import fresh_dir
 
 MIN_WORDS = 10
@@ -72,7 +72,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 ["row", "doc_id", "name", "start", "stop"])
 
     path = fresh_dir(spark, "line-runs")
-    docs.select("row", "doc_id", "text").mapInArrow(find, "row bigint, doc_id bigint, name bigint, start int, stop int").write.parquet(path)
+    docs.select("row", "doc_id", "text").mapInArrow(freeing(find), "row bigint, doc_id bigint, name bigint, start int, stop int").write.parquet(path)
     runs = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row", "start")
     intervals = runs.groupBy("name").agg(F.count("*").alias("places"), F.min(place).alias("first")).filter("places > 1")
@@ -93,6 +93,7 @@ def without_lines(texts: pd.Series, ranges: pd.Series) -> pd.Series:
                 edges[x["stop"] + 1] -= 1
             text = "\n".join(x for x, covered in zip(lines, np.cumsum(edges)) if not covered)
         out.append(text)
+    free_memory()
     return pd.Series(out, dtype=object)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.bytestrings import Hasher, blocks, mixed, utf8
+from clickflow.llm.bytestrings import Hasher, blocks, freeing, mixed, utf8
 from clickflow.session import fresh_dir
 
 COORDINATES, MINIMA, MATCHES = 24, 3, 2
@@ -140,7 +140,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     ["row", "doc_id", "n_shingles", "same", "coordinates"])
 
     path = fresh_dir(spark, "signatures")
-    docs.mapInArrow(sign, "row bigint, doc_id bigint, n_shingles bigint, same bigint, coordinates array<bigint>").write.parquet(path)
+    docs.mapInArrow(freeing(sign), "row bigint, doc_id bigint, n_shingles bigint, same bigint, coordinates array<bigint>").write.parquet(path)
     signed = spark.read.parquet(path)
 
     texts = (signed.filter("n_shingles > 0").groupBy("same", "n_shingles")
@@ -186,7 +186,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*last) if last else ((), ()))], ["a", "b"])
 
     groups = components(spark, dealt.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "row")
-                        .mapInArrow(confirm, "a bigint, b bigint"))
+                        .mapInArrow(freeing(confirm), "a bigint, b bigint"))
     of_text = (texts.select(F.col("row").alias("a")).join(groups, "a", "left").select(F.col("a").alias("first_row"), F.coalesce("b", "a").alias("component")))
     first_rows = signed.filter("n_shingles > 0").groupBy("same", "n_shingles").agg(F.min("row").alias("first_row"))
     named = (signed.drop("coordinates").join(first_rows.join(of_text, "first_row"), ["same", "n_shingles"], "left")

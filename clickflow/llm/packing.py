@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from clickflow.llm.bytestrings import freeing
 from clickflow.llm.tokens import Encoder, small_batches
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, spread bigint"
 END_ID = 2
 OPEN_SEQUENCES = 512
 PIECES_PER_TASK = 100_000
+CACHE_BYTES_BESIDE_IDS = 24 << 20
 
 
 def cut_points(n_ids: int, length: int) -> list[int]:
@@ -42,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids:
 
     def cut(batches):
         # with ids, the task needs its memory for them afterwards
-        encoder, at = Encoder(spec) if with_ids else Encoder.of_worker(spec), (TaskContext.get().partitionId() << 33)
+        encoder, at = Encoder(spec, CACHE_BYTES_BESIDE_IDS) if with_ids else Encoder.of_worker(spec), (TaskContext.get().partitionId() << 33)
         for batch in small_batches(batches):
             rows, kept = [], []
             texts = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
@@ -64,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids:
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(freeing(cut), PIECE + ", ids array<int>" * with_ids)
 
 
 class OpenSequences:
@@ -121,7 +123,7 @@ def best_fit(pieces: DataFrame, length: int = 1024, n_pieces: int | None = None,
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema.fields if f.name != "spread")
     return (pieces.repartition(tasks, "spread").sortWithinPartitions("spread")
-            .mapInArrow(pack, f"{fields}, sequence_id bigint, offset bigint"))
+            .mapInArrow(freeing(pack), f"{fields}, sequence_id bigint, offset bigint"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, with_ids: bool = False) -> DataFrame:

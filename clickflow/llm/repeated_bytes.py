@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.bytestrings import Hasher, blocks, utf8
+from clickflow.llm.bytestrings import Hasher, blocks, freeing, utf8
 from clickflow.session import fresh_dir
 
 WINDOW_BYTES = 400
@@ -74,7 +74,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
                                                  ["row", "gram", "name", "start", "stop"])
 
     path = fresh_dir(spark, "window-runs")
-    docs.mapInArrow(find, "row bigint, gram bigint, name bigint, start bigint, stop bigint").write.parquet(path)
+    docs.mapInArrow(freeing(find), "row bigint, gram bigint, name bigint, start bigint, stop bigint").write.parquet(path)
     runs = spark.read.parquet(path)
     names = runs.groupBy("gram", "name").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "stop")).alias("first"))
     grams = names.groupBy("gram").agg(F.count("*").alias("names"), F.min("n").alias("least"), F.max("n").alias("most")).filter("names > 1 or most > 1")
@@ -140,9 +140,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         yield from repeated()
 
     parts = (docs.join(wanted.groupBy("row").agg(F.collect_list("run").alias("runs")), "row")
-             .mapInArrow(cut, "gram bigint, slice int, slices int, row bigint, start bigint, open boolean, data binary")
+             .mapInArrow(freeing(cut), "gram bigint, slice int, slices int, row bigint, start bigint, open boolean, data binary")
              .repartition("gram", "slice").sortWithinPartitions("gram", "slice")
-             .mapInArrow(compare, "row bigint, start bigint, stop bigint"))
+             .mapInArrow(freeing(compare), "row bigint, start bigint, stop bigint"))
     return whole.union(parts)
 
 
@@ -184,4 +184,4 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
                 ["doc_id", "n_bytes", "removed", "kept"])
 
     return rows.join(found, "row", "left").select("doc_id", "text", "ranges").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+        freeing(cut), "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, mixed, utf8
+from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, freeing, mixed, utf8
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = """
@@ -130,9 +130,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(found, pa.string())],
                                              ["doc_id", "text", "next_text"])
 
-    dealt = rows.mapInArrow(deal, "doc_id bigint, at bigint, text string, part int, copied boolean")
+    dealt = rows.mapInArrow(freeing(deal), "doc_id bigint, at bigint, text string, part int, copied boolean")
     return (dealt.repartitionById(len(cuts), "part").sortWithinPartitions("part", "copied", F.desc("at"), "text")
-            .mapInArrow(follow, "doc_id bigint, text string, next_text string"))
+            .mapInArrow(freeing(follow), "doc_id bigint, text string, next_text string"))
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
@@ -153,5 +153,5 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
                 pa.array(map(likeness, own, changed), pa.float64()), pa.array(map(likeness, own, after), pa.float64()),
             ], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    return with_next_text(docs).mapInArrow(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
+    return with_next_text(docs).mapInArrow(freeing(compare), "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
                                                     "edited_fingerprint string, near_edited double, near_next double")

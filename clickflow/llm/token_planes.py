@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.bytestrings import freeing
 from clickflow.llm.tokens import Encoder, small_batches
 
 SEGMENT = ("part int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -101,7 +102,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer: str, planes: int =
             yield segment()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, SEGMENT).write.option("compression", "none").parquet(path))
+     .mapInArrow(freeing(encode), SEGMENT).write.option("compression", "none").parquet(path))
 
 
 def read_token_planes(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
@@ -128,4 +129,4 @@ def read_token_planes(spark: SparkSession, path: str, with_ids: bool = False) ->
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     return segments.join(starts, "part").mapInArrow(
-        decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids)
+        freeing(decode), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids)

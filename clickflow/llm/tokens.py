@@ -17,7 +17,7 @@ import types
 
 import numpy as np
 
-from clickflow.llm.bytestrings import blocks, utf8
+from clickflow.llm.bytestrings import blocks, free_memory, utf8
 
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
@@ -39,6 +39,7 @@ def small_batches(batches, column: str = "text"):
     for batch in batches:
         for first, last in blocks(utf8(batch.column(column))[1], 4 << 20):
             yield batch.slice(first, last - first)
+        free_memory()
 
 
 def worker_state(name: str, make):
@@ -56,7 +57,7 @@ class Encoder:
     not exist on executors.  Names of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, cache_bytes: int = CACHE_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,7 +68,7 @@ class Encoder:
                         and cutter.get("use_regex", True) and not cutter.get("add_prefix_space"))
         self.units = re.compile(UNITS)
         self.known: dict[str, bytes] = {}
-        self.size = 0
+        self.size, self.cache_bytes = 0, cache_bytes
 
     @staticmethod
     def of_worker(spec: str) -> Encoder:
@@ -99,7 +100,7 @@ class Encoder:
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [self.units.findall(t) for t in texts[i:i + TEXTS_AT_ONCE]]
             words = set().union(*cut)
-            if self.size > CACHE_BYTES:
+            if self.size > self.cache_bytes:
                 self.known, self.size = {}, 0
             self._learn(words.difference(self.known))
             out += [b"".join(map(self.known.__getitem__, x)) for x in cut]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, utf8
+from clickflow.llm.bytestrings import PUNCTUATION, WHITE_SPACE, Hasher, blocks, free_memory, freeing, utf8
 
 #: Words of each class.  Insults are also known in the plural.
 WORDS = {
@@ -145,6 +145,7 @@ def pattern(text: Column, stems: dict[int, list[int]], wrong: list[int]) -> Colu
         for first, last in blocks(bounds):
             for k, found in lexicon.read(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]).items():
                 out[first + k] = found
+        free_memory()
         return pd.Series(out)
     return find(text)
 
@@ -202,7 +203,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size, np.int32)), pa.array(found.view(np.int64)),
                                                   pa.array(bad), pa.array(n - bad)], ["size", "stem", "toxic", "clean"])
 
-    counts = (texts.mapInArrow(count, "size int, stem bigint, toxic bigint, clean bigint").groupBy("size", "stem")
+    counts = (texts.mapInArrow(freeing(count), "size int, stem bigint, toxic bigint, clean bigint").groupBy("size", "stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     marked = counts.filter(f"size > 0 and toxic >= {STEM_TEXTS} and toxic >= {STEM_PRECISION} * (toxic + clean) "
                            "or size = 0 and clean >= 5 and clean > toxic").collect()
@@ -223,7 +224,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
 
     explained = defaultdict(set)
     toxic_texts = texts.filter("toxic > 0").select(F.xxhash64("text").alias("key"), "text")
-    for r in toxic_texts.mapInArrow(explain, "key bigint, size int, stems array<bigint>").toLocalIterator():
+    for r in toxic_texts.mapInArrow(freeing(explain), "key bigint, size int, stems array<bigint>").toLocalIterator():
         for stem in r.stems:
             explained[r.size, stem % 2**64].add(r.key)
     stems: dict[int, list[int]] = defaultdict(list)
