@@ -1,8 +1,9 @@
 """User-defined per-key folds and per-row processing.
 
 These two operators take Python callables for logic that cannot be written
-as column expressions.  Both run through ``mapInPandas`` (Arrow batches), stream
-their input batch by batch and hold no more than one batch in memory.
+as column expressions.  Both run through ``mapInArrow``, stream their input batch by
+batch and hold no more than one batch in memory.  User functions get and return plain
+Python values, so 64-bit integers stay exact and a missing value is None.
 
 A fold with an arbitrary function is sequential within a key by definition:
 every step needs the previous result.  An associative fold (sums, maxima,
@@ -15,37 +16,53 @@ from __future__ import annotations
 
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickflow.operators.prefix import DEFAULT_ROWS_PER_BUCKET, BucketPlan, plan_buckets
 
 _NO_KEY = object()
 
 
-def _fold_sorted(columns: Sequence[str], groups: int, reduce, out_names: Sequence[str]):
-    """A ``mapInPandas`` function folding rows sorted by their first ``groups`` columns.
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
 
-    Rows hold ``columns``: the group columns, the order column, then the values.
-    The accumulator restarts whenever the group changes; every row emits its
+
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _comparable(key: Any) -> Any:
+    """The key, or one stand-in for all NaNs, which don't equal each other."""
+    return key if key == key else "NaN"
+
+
+def _fold_sorted(groups: int, reduce, schema: T.StructType):
+    """A ``mapInArrow`` function folding rows sorted by their first ``groups`` columns.
+
+    Rows hold the group columns, the order column, then the values.  The
+    accumulator restarts whenever the group changes; every row emits its
     group, order and accumulator.
     """
+    out_schema = to_arrow_schema(schema)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, acc = _NO_KEY, None
-        for pdf in batches:
-            rows_out = []
-            for row in pdf[list(columns)].itertuples(index=False, name=None):
-                group = tuple(None if _is_missing(v) else v for v in row[:groups])
-                o, vals = row[groups], tuple(row[groups + 1:])
+        for batch in batches:
+            out = []
+            for row in _rows(batch):
+                group, values = tuple(map(_comparable, row[:groups])), row[groups + 1:]
                 if current is _NO_KEY or group != current:
-                    current, acc = group, vals
+                    current, acc = group, values
                 else:
-                    acc = tuple(reduce(acc, vals))
-                rows_out.append((*group, o, *acc))
-            yield pd.DataFrame.from_records(rows_out, columns=list(out_names))
+                    acc = tuple(reduce(acc, values))
+                out.append((*row[:groups + 1], *acc))
+            yield _batch(out, out_schema)
 
     return fold
 
@@ -80,7 +97,6 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
         value_schema = T._parse_datatype_string(value_schema)
     fields = [df.schema[key], df.schema[order], *value_schema.fields]
     out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
-    out_names = [f.name for f in out_schema.fields]
     acc_names = [f.name for f in value_schema.fields]
     columns = [key, order, *values]
 
@@ -88,7 +104,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
         plan = plan or plan_buckets(df, order, rows_per_bucket)
     if not associative or plan.count <= 1:
         placed = df.select(*columns).repartition(F.col(key)).sortWithinPartitions(key, order)
-        return placed.mapInPandas(_fold_sorted(columns, 1, reduce, out_names), out_schema)
+        return placed.mapInArrow(_fold_sorted(1, reduce, out_schema), out_schema)
 
     bucket = "_bucket"
     based = df.select(key, plan.bucket(F.col(order)).alias(bucket), order, *values)
@@ -96,8 +112,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
                                  *out_schema.fields[1:]])
     local = (based.repartition(F.col(key), F.col(bucket))
              .sortWithinPartitions(key, bucket, order)
-             .mapInPandas(_fold_sorted([key, bucket, order, *values], 2, reduce,
-                                       local_schema.fieldNames()), local_schema))
+             .mapInArrow(_fold_sorted(2, reduce, local_schema), local_schema))
 
     totals = local.groupBy(key, bucket).agg(
         F.max_by(F.struct(*acc_names), F.col(order)).alias("_total"))
@@ -107,23 +122,24 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
                                  *[T.StructField(f"_carry_{f.name}", f.dataType, True)
                                    for f in value_schema.fields]])
 
-    def carry_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    carry_arrow, out_arrow = to_arrow_schema(carry_schema), to_arrow_schema(out_schema)
+
+    def carry_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, acc = _NO_KEY, None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for row in pdf[[key, bucket, *acc_names]].itertuples(index=False, name=None):
-                k = None if _is_missing(row[0]) else row[0]
+            for row in _rows(batch):
+                k, total = _comparable(row[0]), row[2:]
                 if current is _NO_KEY or k != current:
                     current, acc = k, None
-                out.append((k, row[1], acc is not None, *(acc or (None,) * len(acc_names))))
-                total = tuple(row[2:])
+                out.append((*row[:2], acc is not None, *(acc or (None,) * len(acc_names))))
                 acc = total if acc is None else tuple(reduce(acc, total))
-            yield pd.DataFrame.from_records(out, columns=carry_schema.fieldNames())
+            yield _batch(out, carry_arrow)
 
     # One row per (key, bucket): walked per key in bucket order, one pass per
     # partition rather than one Python call per key.
     carry = (totals.repartition(F.col(key)).sortWithinPartitions(key, bucket)
-             .mapInPandas(carry_of, carry_schema))
+             .mapInArrow(carry_of, carry_schema))
     l, c = local.alias("l"), carry.alias("c")
     joined = l.join(c, F.col(f"l.{key}").eqNullSafe(F.col(f"c.{key}"))
                     & (F.col(f"l.{bucket}") == F.col(f"c.{bucket}")), "left")
@@ -133,16 +149,12 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
                    *[F.col(f"l.{n}").alias(n) for n in acc_names]]
     width = len(acc_names)
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False, name=None):
-                local_acc = tuple(row[3 + width:])
-                acc = tuple(reduce(tuple(row[3:3 + width]), local_acc)) if row[2] else local_acc
-                out.append((None if _is_missing(row[0]) else row[0], row[1], *acc))
-            yield pd.DataFrame.from_records(out, columns=out_names)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([(*row[:2], *(reduce(row[3:3 + width], row[3 + width:]) if row[2]
+                                       else row[3 + width:])) for row in _rows(batch)], out_arrow)
 
-    return joined.select(*merged_cols).mapInPandas(merge, out_schema)
+    return joined.select(*merged_cols).mapInArrow(merge, out_schema)
 
 
 def process_rows(df: DataFrame, process: Callable[[dict, Any], Iterable[tuple]],
@@ -158,25 +170,16 @@ def process_rows(df: DataFrame, process: Callable[[dict, Any], Iterable[tuple]],
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    names = [f.name for f in schema.fields]
+    out_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         context = setup(ctx.partitionId() if ctx else 0) if setup else None
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                clean = {k: (None if _is_missing(v) else v) for k, v in row.items()}
-                out.extend(process(clean, context))
-            yield pd.DataFrame.from_records(out, columns=names)
-
-    return df.mapInPandas(run, schema)
-
+        for batch in batches:
+            names = batch.schema.names
+            yield _batch([out for row in _rows(batch)
+                          for out in process(dict(zip(names, row)), context)], out_schema)
 
-def _is_missing(v: Any) -> bool:
-    try:
-        return v is None or (isinstance(v, float) and pd.isna(v))
-    except TypeError:
-        return False
+    return df.mapInArrow(run, schema)

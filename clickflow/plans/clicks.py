@@ -140,10 +140,12 @@ def running_max_report(spark: SparkSession, tables_dir: str,
     """Running ``max`` and running ``maxBy`` per user as labelled text, one output.
 
     Both running values come from one scan of the clicks; every click then
-    yields two lines, labelled ``max:`` and ``maxBy:``, in one result.  With
-    ``output_dir`` the labelled lines are also written there as text files.
+    yields two lines, labelled ``max:`` and ``maxBy:``.  The report is stored as a
+    table in ``<output_dir>/rows`` and its lines as text files in ``<output_dir>/text``
+    (by default in a new work folder); the stored rows are returned.
     """
-    from clickflow.sources.sinks import write_text
+    from clickflow.session import fresh_dir
+    from clickflow.sources.sinks import write_table, write_text
 
     both = running.running_max_and_max_by(click_events(spark, tables_dir))
     lines = F.array(
@@ -155,9 +157,11 @@ def running_max_report(spark: SparkSession, tables_dir: str,
     report = per_branch.select(
         "seq", F.col("line.branch").alias("branch"),
         F.concat(F.col("line.branch"), F.lit("> "), F.col("line.text")).alias("value"))
-    if output_dir:
-        write_text(report, output_dir)
-    return report
+    output_dir = output_dir or fresh_dir(spark, "running_max_report")
+    write_table(report, f"{output_dir}/rows")
+    stored = spark.read.parquet(f"{output_dir}/rows")
+    write_text(stored, f"{output_dir}/text")
+    return stored
 
 
 def url_view_count(spark: SparkSession, tables_dir: str) -> DataFrame:

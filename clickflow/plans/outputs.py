@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.render import event_review_text
 from clickflow.operators import udf
-from clickflow.operators.transforms import conditional_messages
 from clickflow.plans.clicks import ECHO, TALKER
 from clickflow.session import fresh_dir
 from clickflow.sources.jdbc import RelationalTarget
@@ -92,12 +91,6 @@ def process_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                             setup=lambda task_index: task_index)
 
 
-def conditional_emit_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same messages as :func:`process_rows`, from built-in expressions."""
-    clicks = click_events(spark, tables_dir)
-    return clicks.select("seq", F.posexplode(conditional_messages(TALKER, ECHO)))
-
-
 # Expected results in DuckDB SQL.
 CLICK_DB_LOAD_SQL = 'SELECT "user", url FROM click_events'
 CLICK_TOPIC_PUBLISH_SQL = """

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.session import fresh_dir
-from clickflow.sources.kafka import TopicSink, decode_messages
 from clickflow.streaming import jobs
 from clickflow.streaming.sources import table_stream
 
@@ -34,15 +33,3 @@ def kafka_click_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = table_stream(spark, tables_dir, "click_topic")
     jobs.run_to_end(jobs.start_kafka_click_read(records, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out")
-
-
-def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clicks topic table decoded as a batch (for audits and replays)."""
-    from clickflow.sources.tables import click_topic
-
-    return decode_messages(click_topic(spark, tables_dir))
-
-
-def topic_sink_in(spark: SparkSession, name: str, topic: str) -> TopicSink:
-    """A topic sink writing Kafka-shaped records to a new work folder."""
-    return TopicSink(topic, folder=fresh_dir(spark, name))

@@ -293,11 +293,11 @@ def start_kafka_click_read(records: DataFrame, output_dir: str, checkpoint: str,
 
 
 def _parse_records(batch: DataFrame) -> DataFrame:
-    """Decoded message text and its parse, one row per message."""
+    """The value of every message as it came, and its parse."""
     from clickflow.functions.parse import decode_utf8, parse_click_line
 
-    text = batch.select("partition", "offset", decode_utf8("value").alias("raw"))
-    return text.select("partition", "offset", "raw", parse_click_line("raw").alias("p"))
+    text = batch.select("partition", "offset", "value", decode_utf8("value").alias("raw"))
+    return text.select("partition", "offset", "value", parse_click_line("raw").alias("p"))
 
 
 def start_kafka_click_etl(records: DataFrame, sink: TopicSink, quarantine_dir: str,
@@ -306,7 +306,7 @@ def start_kafka_click_etl(records: DataFrame, sink: TopicSink, quarantine_dir: s
 
     Published records carry their source partition and offset as headers.
     Malformed messages go to ``quarantine_dir`` with partition, offset and raw
-    text.  Both writes are keyed by batch id.
+    bytes.  Both writes are keyed by batch id.
     """
     quarantine = BatchTable(quarantine_dir)
 
@@ -321,7 +321,7 @@ def start_kafka_click_etl(records: DataFrame, sink: TopicSink, quarantine_dir: s
                 "source_partition": F.col("partition"), "source_offset": F.col("offset")}),
                 batch_id)
             quarantine.write(parsed.where(~F.col("p.ok")).select(
-                "partition", "offset", F.col("raw").alias("value")), batch_id)
+                "partition", "offset", "value"), batch_id)
         finally:
             parsed.unpersist()
 
@@ -339,7 +339,7 @@ def start_topic_click_db_load(records: DataFrame, target: RelationalTarget, quar
             target.append_batch(parsed.where(F.col("p.ok")).select("p.user", "p.url"), batch_id,
                                 checkpoint)
             quarantine.write(parsed.where(~F.col("p.ok")).select(
-                "partition", "offset", F.col("raw").alias("value")), batch_id)
+                "partition", "offset", "value"), batch_id)
         finally:
             parsed.unpersist()
 

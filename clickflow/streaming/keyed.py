@@ -21,6 +21,7 @@ from typing import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
@@ -52,12 +53,14 @@ def keyed_reduce_stream(stream: DataFrame, key: str, order: Sequence[str],
         pdf = _gather(pdfs, order)
         acc = tuple(state.get) if state.exists else None
         out = []
-        for row in pdf[[*order, *values]].itertuples(index=False, name=None):
-            vals = tuple(row[len(order):])
+        for row in pdf[[*order, "_values"]].itertuples(index=False, name=None):
+            vals = tuple(row[-1][v] for v in values)
             acc = vals if acc is None else tuple(reduce(acc, vals))
-            out.append((k[0], *row[:len(order)], *acc))
+            out.append((k[0], *row[:-1], *acc))
         state.update(acc)
-        yield pd.DataFrame.from_records(out, columns=[key, *order, *acc_names])
+        yield pd.DataFrame(out, columns=[key, *order, *acc_names], dtype=object)
 
-    return stream.groupBy(key).applyInPandasWithState(
+    # in a struct, integers stay Python integers where some are null
+    rows = stream.select(key, *order, F.struct(*values).alias("_values"))
+    return rows.groupBy(key).applyInPandasWithState(
         fold, out_schema, value_schema, "append", GroupStateTimeout.NoTimeout)
