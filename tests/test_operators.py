@@ -63,3 +63,21 @@ def test_click_process_trace(spark, small_dir):
     assert rows_of(messages) == rows_of(clicks.conditional_emit(spark, small_dir))
     marks = trace.select("seq", "timestamp", "watermark").distinct()
     assert rows_of(marks) == rows_of(clicks.watermark_audit(spark, small_dir))
+
+
+def test_user_functions_get_exact_integers(spark):
+    from clickflow.operators import udf
+
+    big = 2**53 + 1
+    rows = spark.createDataFrame([("a", 1, big), ("a", 2, None), ("a", 3, 5), (None, 4, None), (None, 5, big)],
+                                 "k string, seq long, v long")
+
+    def largest(acc, row):
+        return (max((x for x in (acc[0], row[0]) if x is not None), default=None),)
+
+    want = {("a", 1, big), ("a", 2, big), ("a", 3, big), (None, 4, None), (None, 5, big)}
+    for options in ({}, {"associative": True, "rows_per_bucket": 1}):
+        folded = udf.keyed_reduce(rows, "k", "seq", largest, ["v"], "v long", **options)
+        assert {tuple(r) for r in folded.collect()} == want
+    same = udf.process_rows(rows, lambda row, _: [(row["seq"], row["v"])], "seq long, v long")
+    assert {tuple(r) for r in same.collect()} == {(1, big), (2, None), (3, 5), (4, None), (5, big)}
