@@ -29,9 +29,10 @@ the merge of carry and local value.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,10 +92,30 @@ def min_of(name: str, value: Callable[[], Column]) -> Running:
 
 @dataclass(frozen=True)
 class BucketPlan:
-    """Equal-width ranges of the order column."""
+    """Ranges of the order column: of equal width, or between ``cuts`` where they are given."""
 
     width: int
     count: int
+    cuts: tuple[float, ...] = ()
+
+    def balanced(self, df: DataFrame, order: str) -> BucketPlan:
+        """As many ranges, cut at quantiles of ``order``: outliers and dense stretches don't fill one of them."""
+        if self.count <= 1:
+            return self
+        shares = [k / self.count for k in range(1, self.count)]
+        accuracy = min(max(10_000, 20 * self.count), 2**31 - 1)
+        found = df.agg(F.percentile_approx(order, shares, accuracy).alias("cuts")).first().cuts
+        cuts = tuple(sorted({float(c) for c in found or []}))
+        return replace(self, count=len(cuts) + 1, cuts=cuts)
+
+    def with_bucket(self, df: DataFrame, order: str, name: str = "_bucket") -> DataFrame:
+        """Add each row's range number, which never decreases along ``order``; nulls are in the first."""
+        if not self.cuts:
+            return df.withColumn(name, self.bucket(F.col(order)))
+        place = f"{name}_place"
+        placed = df.withColumn(place, F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
+        search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=place, outputCol=name)
+        return search.transform(placed).withColumn(name, F.col(name).cast("bigint")).drop(place)
 
     def bucket(self, order: Column) -> Column:
         if self.count <= 1:
@@ -146,8 +167,9 @@ def plan_buckets(df: DataFrame, order: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  min_buckets: int = 1,
                  min_rows_per_bucket: int | None = None) -> BucketPlan:
-    """Choose bucket widths from the range and size of the order column."""
-    return order_stats(df, order).plan(rows_per_bucket, min_buckets, min_rows_per_bucket)
+    """Choose buckets from the size and the quantiles of the order column."""
+    plan = order_stats(df, order).plan(rows_per_bucket, min_buckets, min_rows_per_bucket)
+    return plan.balanced(df, order)
 
 
 def scan_parallelism(df: DataFrame) -> int:
@@ -216,7 +238,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
             *[s.merge(F.lit(None), s.rows().over(w)).alias(s.name) for s in specs])
 
     part = key_names + ["_bucket"]
-    based = base.withColumn("_bucket", plan.bucket(F.col(order[0])))
+    based = plan.with_bucket(base, order[0])
     w = (Window.partitionBy(*part).orderBy(*order)
          .rangeBetween(Window.unboundedPreceding, frame_end))
     local = based.select("*", *[s.rows().over(w).alias(f"_local_{s.name}") for s in specs])

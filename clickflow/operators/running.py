@@ -112,8 +112,9 @@ def most_active_user(clicks: DataFrame, *, plan: BucketPlan | None = None,
         # One aggregate, two plans: the keyed count splits only what is big,
         # the global step also spreads over the cluster's parallelism.
         stats = order_stats(base, "seq")
-        count_plan = stats.plan(rows_per_bucket)
-        leader_plan = stats.plan(rows_per_bucket, min_buckets=scan_parallelism(base))
+        count_plan = stats.plan(rows_per_bucket).balanced(base, "seq")
+        leader_plan = stats.plan(
+            rows_per_bucket, min_buckets=scan_parallelism(base)).balanced(base, "seq")
     else:
         count_plan = leader_plan = plan
     counted = running_clicks(base, plan=count_plan)

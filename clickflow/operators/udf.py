@@ -107,7 +107,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
         return placed.mapInArrow(_fold_sorted(1, reduce, out_schema), out_schema)
 
     bucket = "_bucket"
-    based = df.select(key, plan.bucket(F.col(order)).alias(bucket), order, *values)
+    based = plan.with_bucket(df, order, bucket).select(key, bucket, order, *values)
     local_schema = T.StructType([out_schema[key], T.StructField(bucket, T.LongType()),
                                  *out_schema.fields[1:]])
     local = (based.repartition(F.col(key), F.col(bucket))
