@@ -116,3 +116,16 @@ def test_associative_keyed_reduce_equals_sequential(spark, rows_per_bucket):
     assert split.count() == len(rows)
     assert sorted(map(tuple, split.collect()), key=repr) == \
         sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_buckets_stay_even_with_outliers_and_dense_stretches(spark):
+    """A thousand neighbouring values, a sparse stretch and one far outlier."""
+    from clickflow.operators.prefix import count_rows, plan_buckets, running
+
+    seqs = [*range(1000), *range(10_000, 110_000, 1000), 10**15]
+    rows = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    plan = plan_buckets(rows, "seq", rows_per_bucket=100)
+    sizes = [r["count"] for r in plan.with_bucket(rows, "seq").groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 110 and sum(sizes) == len(seqs)
+    counted = running(rows, [], "seq", [count_rows("n")], plan=plan)
+    assert sorted(map(tuple, counted.collect())) == [(s, k + 1) for k, s in enumerate(seqs)]
