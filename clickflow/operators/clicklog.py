@@ -37,6 +37,15 @@ def split_click_lines(lines: DataFrame, sep: str = " ") -> tuple[DataFrame, Data
     return clicks, quarantine
 
 
+def merge_clicks(parsed: DataFrame) -> DataFrame:
+    """``user, url, timestamp, log_lines, topic_messages``: each click once, with how often each input has it.
+
+    ``parsed``: ``user, url, timestamp`` and ``from_log``, which tells log lines from messages.
+    """
+    return parsed.groupBy("user", "url", "timestamp").agg(
+        F.count_if("from_log").alias("log_lines"), F.count_if(~F.col("from_log")).alias("topic_messages"))
+
+
 def click_log_validation(lines: DataFrame, sep: str = " ") -> DataFrame:
     """``path, lines, parsed, malformed, empty, repeated`` per log file.
 

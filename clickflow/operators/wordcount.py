@@ -51,6 +51,20 @@ def running_word_count(lines: DataFrame, line: str = "value", key: str = "line_i
     return out.select(key, "pos", "word", "count")
 
 
+def file_keywords(lines: DataFrame, line: str = "value", file: str = "path") -> DataFrame:
+    """``path, word, count, files, weight``: how much each word stands out in each file.
+
+    ``weight`` is the word's count in the file times ln(all files / files with the word).
+    Words are cut at single spaces; empty tokens don't count, but files without words do.
+    """
+    n_files = lines.select(file).distinct().count()
+    words = lines.select(file, F.explode(F.split(line, " ")).alias("word")).where("word != ''")
+    counts = words.groupBy(file, "word").agg(F.count(F.lit(1)).alias("count"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") * F.log(F.lit(float(n_files)) / F.col("files"))
+    return counts.join(files, "word").select(file, "word", "count", "files", weight.alias("weight"))
+
+
 def most_frequent_word(lines: DataFrame, line: str = "value", key: str = "line_id") -> DataFrame:
     """``word, count``: the most frequent token; on equal counts the word whose
     last occurrence comes latest in (line, position) order.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickflow.functions.parse import decode_utf8, parse_click_line
 from clickflow.operators import clicklog
 from clickflow.session import fresh_dir
 from clickflow.sources.sinks import write_table
-from clickflow.sources.tables import click_log
+from clickflow.sources.tables import click_log, read_table
 
 SEPARATOR = " "
 
@@ -38,6 +40,23 @@ def click_log_validation(spark: SparkSession, tables_dir: str, sep: str = SEPARA
     return clicklog.click_log_validation(click_log(spark, tables_dir), sep)
 
 
+def click_history_merge(spark: SparkSession, tables_dir: str, sep: str = SEPARATOR,
+                        output_dir: str | None = None) -> DataFrame:
+    """Merge log lines and topic messages into one click table that holds each click once.
+
+    Writes ``<output_dir>/clicks`` and ``<output_dir>/quarantine`` and returns the clicks.
+    The quarantine keeps what doesn't parse: the ``path`` and ``line_id`` of a line or the
+    ``partition`` and ``offset`` of a message, and the raw bytes.
+    """
+    output_dir = output_dir or fresh_dir(spark, "click_history_merge")
+    lines = click_log(spark, tables_dir).select("path", "line_id", F.col("value").cast("binary").alias("value"), F.lit(True).alias("from_log"))
+    messages = read_table(spark, tables_dir, "click_topic").select("partition", "offset", "value", F.lit(False).alias("from_log"))
+    parsed = lines.unionByName(messages, allowMissingColumns=True).withColumn("p", parse_click_line(decode_utf8("value"), sep))
+    write_table(clicklog.merge_clicks(parsed.where("p.ok").select("p.user", "p.url", "p.timestamp", "from_log")), f"{output_dir}/clicks")
+    write_table(parsed.where("not p.ok").drop("p", "from_log"), f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/clicks")
+
+
 # Expected results in DuckDB SQL.  A line parses when its third field,
 # trimmed of characters up to U+0020, is a signed 64-bit integer.
 _PARSED = r"""

@@ -54,6 +54,11 @@ def most_frequent_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordcount.most_frequent_word(text_lines(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of each file, weighed by its count there and by how few files have it."""
+    return wordcount.file_keywords(text_lines(spark, tables_dir))
+
+
 # Expected results in DuckDB SQL.  Tokens: split at single spaces after
 # dropping trailing spaces; '' gives one empty token, a blank line none.
 _TOKENS = """
@@ -76,3 +81,10 @@ MOST_FREQUENT_WORD_SQL = _TOKENS + """
 SELECT word, count(*) AS count FROM t GROUP BY word
 ORDER BY count(*) DESC, max({'l': line_id, 'p': pos}) DESC LIMIT 1
 """
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT path, unnest(string_split(value, ' ')) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS count FROM t WHERE word != '' GROUP BY path, word),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word)
+SELECT path, word, count, files, count * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / files) AS weight
+FROM c JOIN f USING (word)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickflow.plans import clicks, feeds, logs, outputs, streams, text
+from clickflow.plans import clicks, feeds, logs, outputs, streams, text, visits
 from helpers import rows_of, rows_of_sql
 
 CASES = {
@@ -44,6 +44,9 @@ CASES = {
     "partition_custom": (feeds.partition_custom, feeds.PARTITION_CUSTOM_SQL),
     "broadcast_rows": (feeds.broadcast_rows, feeds.BROADCAST_ROWS_SQL),
     "reading_time_trace": (feeds.reading_time_trace, feeds.READING_TIME_TRACE_SQL),
+    "user_click_sessions": (visits.user_click_sessions, visits.USER_CLICK_SESSIONS_SQL),
+    "page_transitions": (visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
+    "daily_visitor_report": (visits.daily_visitor_report, visits.DAILY_VISITOR_REPORT_SQL),
     "click_db_load": (outputs.click_db_load, outputs.CLICK_DB_LOAD_SQL),
     "click_topic_publish": (outputs.click_topic_publish, outputs.CLICK_TOPIC_PUBLISH_SQL),
 }
@@ -61,3 +64,22 @@ def test_matches_expected_sql(spark, small_dir, duck, name):
 def test_flagship_leader_is_hot_user(spark, small_dir):
     row = clicks.most_active_user_final(spark, small_dir).collect()
     assert len(row) == 1 and row[0]["user"] == "Velka"
+
+
+def test_file_keywords_match_expected_sql(spark, small_dir, duck):
+    df = text.file_keywords(spark, small_dir)
+    cols, expected = rows_of_sql(duck, text.FILE_KEYWORDS_SQL)
+    found = rows_of(df)
+    assert df.columns == cols
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in expected])
+
+
+def test_merged_history_holds_each_click_once(spark, small_dir, work):
+    merged = logs.click_history_merge(spark, small_dir, output_dir=f"{work}/merged")
+    sums = merged.selectExpr("count(*)", "count(distinct struct(user, url, timestamp))", "sum(log_lines)", "sum(topic_messages)").first()
+    assert sums[0] == sums[1]
+    assert sums[2] == logs.click_log_load(spark, small_dir, output_dir=f"{work}/log").count()
+    rest = spark.read.parquet(f"{work}/merged/quarantine")
+    assert sums[2] + rest.where("path is not null").count() == spark.read.parquet(f"{small_dir}/click_log.parquet").count()
+    assert sums[3] + rest.where("path is null").count() == spark.read.parquet(f"{small_dir}/click_topic.parquet").count()
