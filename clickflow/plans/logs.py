@@ -25,8 +25,8 @@ def click_log_load(spark: SparkSession, tables_dir: str, sep: str = SEPARATOR,
 
     Writes ``<output_dir>/clicks`` (``line_id, path, user, url, timestamp``) and
     ``<output_dir>/quarantine`` (``line_id, path, value``) as Parquet tables and
-    returns the loaded clicks.  Both tables come from one parse of the lines:
-    the parsed input is written once, with a flag, and split on read.
+    returns the loaded clicks.  The log is read once for each table, which costs
+    less than storing all parsed lines in between.
     """
     output_dir = output_dir or fresh_dir(spark, "click_log_load")
     clicks, quarantine = clicklog.split_click_lines(click_log(spark, tables_dir), sep)

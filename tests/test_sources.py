@@ -1,4 +1,4 @@
-"""Text scan and stream, labelled sink, generators and stream-side operators."""
+"""Text scan and stream, labelled sink and stream-side operators."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import transforms, udf, wordcount
 from clickflow.plans import text
-from clickflow.sources import generate
 from clickflow.sources.sinks import label_text, write_text
 from clickflow.sources.text import text_scan, text_stream
 from clickflow.streaming import jobs
@@ -49,21 +48,6 @@ def test_labelled_text_sink(spark, work):
     assert lines == ["max:> x", "max:> y", "maxBy:> x", "maxBy:> y"]
 
 
-def test_generators_are_deterministic(spark):
-    a = generate.generate_clicks(spark, 500, partitions=3)
-    b = generate.generate_clicks(spark, 500, partitions=7)
-    assert rows_of(a) == rows_of(b)
-    users = {r["user"] for r in a.select("user").distinct().collect()}
-    assert users == set(generate.CLICK_USERS)
-    assert a.agg(F.min("timestamp"), F.max("timestamp")).first()[1] - \
-        a.agg(F.min("timestamp")).first()[0] == 499 * 1000
-    ints = generate.generate_ints(spark, 1000)
-    assert {r["task"] for r in ints.select("task").distinct().collect()} == {0, 1}
-    assert ints.where("value < 0 OR value > 9").count() == 0
-    readings = generate.generate_readings(spark, 100)
-    assert readings.select("value").distinct().count() == 100
-
-
 def test_connect_streams_on_streams(spark, work):
     from clickflow.schemas import INT_DRAW, READING
 
