@@ -3,10 +3,12 @@
 Lines get names, equal for equal lines.  Prefix doubling then names the runs of 2, 4, 8,
 ... lines that begin at each line from the names of their halves.  Names are hashes, so
 equal runs get equal names in every task, without a round of sorting for each doubling.
-Each line needs the run that begins there and is just long enough to count; all places
-with that run are an interval of the suffix array whose common prefix is the run.  The
-first place of an interval stays, and every other one is a copy.  Overlapping copies join
-to the maximal repeated runs.
+Each line needs two runs that are just long enough to count: the one that begins there
+and the one that ends there.  All places with such a run are an interval of the suffix
+array whose common prefix is the run.  The first place of an interval stays, and every
+other one is a copy.  In a maximal repeated run, every line but the last few begins a run
+inside it, and the run that ends at its last line has the others, so copies cover all its
+lines with words.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ LINE_FEED = 10
 
 
 def run_names(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line that begins a run of ``min_words`` words: its text, the run's name, first and last line.
+    """For each line that begins or ends a run of ``min_words`` words: its text, the run's name, first and last line.
 
-    A run has as few lines as the words need.  Lines without a word don't count, but belong to a run around them.
+    A run has as few lines as the words need, and is given once if that holds from both its ends.  Lines without a
+    word don't count, but belong to a run around them.
     """
     hasher = Hasher(fold_case=False)
     data, bounds = utf8(texts)
@@ -48,14 +51,18 @@ def run_names(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray,
         # the line in which the wanted number of words is reached
         stop = np.searchsorted(ends, new + min_words) + 1
         runs = np.flatnonzero((stop <= len(new)) & (text[new][np.minimum(stop, len(new)) - 1] == text[new]))
-        length, name, size = stop[runs] - runs, np.zeros(len(runs), np.uint64), 1
+        # the last line from which the wanted number of words is reached at each line's end
+        start = np.searchsorted(new, ends - min_words, "right") - 1
+        last_lines = np.flatnonzero((start >= 0) & (text[new][start] == text[new]) & (stop[start] <= np.arange(len(new))))
+        runs, stops = np.append(runs, start[last_lines]), np.append(stop[runs], last_lines + 1)
+        length, name, size = stops - runs, np.zeros(len(runs), np.uint64), 1
         while len(runs) and size <= length.max():
             now = np.flatnonzero((length >= size) & (length < 2 * size))
             here, there = runs[now], runs[now] + length[now] - size
             name[now] = mixed(mixed(names[here] + length[now].astype(np.uint64)) * np.uint64(3) + names[there])
             names[:-size] = mixed(mixed(names[:-size]) * np.uint64(3) + names[size:])
             size *= 2
-        out.append((text[new][runs] + first, name.view(np.int64), number[runs], number[stop[runs] - 1]))
+        out.append((text[new][runs] + first, name.view(np.int64), number[runs], number[stops - 1]))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 4
 
 

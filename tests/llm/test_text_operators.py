@@ -150,6 +150,30 @@ def test_later_line_runs_go(spark):
     assert found == {1: f"a b\n{run}\nc", 2: "own words here", 4: None, 5: "", 6: "a b"}
 
 
+def test_short_last_lines_of_copies_go(spark):
+    whole = "one two three four five six seven eight nine ten eleven\ntwelve thirteen\n\nthe end."
+    docs = spark.createDataFrame([(1, whole), (2, whole), (3, f"before\n{whole}\nafter"), (4, "the end.")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_lines(docs).collect()}
+    assert found == {1: whole, 3: "before\nafter", 4: "the end."}
+
+
+def test_line_runs_cover_every_repeated_run(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{k}x{j}" for j in range(n)) for k, n in enumerate([0, 1, 2, 3, 5, 8, 11, 14])]
+    texts = [[f"own {k}", *(rng.choice(lines) for _ in range(rng.randrange(3, 14)))] for k in range(60)]
+    first, wanted = {}, {}
+    for k, text in enumerate([x for x in t if x] for t in texts):
+        gone = set()
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                if sum(len(x.split()) for x in text[i:j]) >= 10 and first.setdefault(tuple(text[i:j]), (k, i)) != (k, i):
+                    gone.update(range(i, j))
+        wanted[k] = [x for i, x in enumerate(text) if i not in gone]
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [x for x in r.text.split("\n") if x] for r in line_runs.remove_repeated_lines(docs).collect()}
+    assert found == {k: v for k, v in wanted.items() if v}
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma"
     changed = item.replace("delta", "DELTA!").replace("kappa", "other")
