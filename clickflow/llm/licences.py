@@ -2,7 +2,9 @@
 
 A text is cut into sentences, which are normalised to lower-case letters and digits.
 Sentences that licences are made of have identifiers, and a licence is found where the
-identifiers of its rule stand one after another.  All steps are built-in column functions.
+identifiers of its rule stand one after another.  A known sentence begins and ends where
+the text is cut, but may have cuts inside: wrapped lines often begin like new sentences.
+All steps are built-in column functions.
 """
 
 from __future__ import annotations
@@ -54,6 +56,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]), ("BSD-3-Clause", ["spdx-bsd3"]),
 ]
 
+CUT = "/"  # stands between normalised sentences, which have only letters, digits and spaces
+
 
 def normalised(sentence: Column) -> Column:
     """Lower-case letters and digits with single spaces between them."""
@@ -70,9 +74,14 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no licence; repeated rows are each reported.
     """
-    known = F.create_map(*[x for text, name in {normal(t): n for n, t in SENTENCES}.items() for x in (F.lit(text), F.lit(name))])
+    names = {normal(t): n for n, t in SENTENCES}
+    known = F.create_map(*[x for text, name in names.items() for x in (F.lit(text), F.lit(name))])
+    # longer sentences first, as some begin with a shorter one
+    any_known = "|".join(text.replace(" ", f"[ {CUT}]") for text in sorted(names, key=len, reverse=True))
+    pieces = F.array_join(F.filter(F.transform(sentences(F.col("text")), normalised), lambda s: s != ""), CUT)
+    found = F.regexp_extract_all(pieces, F.lit(f"(?<![^{CUT}])(?:{any_known})(?![^{CUT}])"), F.lit(0))
     rules = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(f" {' '.join(ids)} ").alias("ids")) for name, ids in RULES])
-    ids = F.filter(F.transform(sentences(F.col("text")), lambda s: F.try_element_at(known, normalised(s))), lambda x: x.isNotNull())
+    ids = F.transform(found, lambda s: F.try_element_at(known, F.translate(s, CUT, " ")))
     found = docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matching = F.filter(rules, lambda r: F.contains(joined, r["ids"]))

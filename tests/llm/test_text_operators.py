@@ -218,6 +218,84 @@ def test_licence_rules(spark):
     assert {r.doc_id: r.licences for r in licences.find_licences(docs).collect()} == {1: ["MIT"], 2: [], 3: [], 4: ["BSD-2-Clause", "BSD-3-Clause"]}
 
 
+#: Licence notices as they are usually wrapped, with the licences that they state.
+NOTICES = [
+    (["Apache-2.0"], """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""),
+    (["MIT"], """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY."""),
+    (["GPL-3.0"], """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""),
+    (["BSD-2-Clause", "BSD-3-Clause"], """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    (["CC-BY-4.0"], "This work is licensed under a Creative Commons\nAttribution 4.0 International License."),
+    (["CC-BY-SA-4.0"], "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+    (["CC-BY-NC-4.0"], "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License."),
+]
+
+
+def test_wrapped_licence_notices(spark):
+    notices = NOTICES + [(names, "# " + text.replace("\n", "\n# ")) for names, text in NOTICES]
+    notices += [([], "It isn't licensed under CC BY 4.0."), ([], "Licensed under CC BY 4.0 or not.")]
+    docs = spark.createDataFrame([(k, f"Some words\n\n{text}\n\nMore words") for k, (_, text) in enumerate(notices)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licences.find_licences(docs).collect()} == {k: names for k, (names, _) in enumerate(notices)}
+
+
+def test_every_licence_rule_can_match(spark):
+    texts = dict(licences.SENTENCES)
+    docs = spark.createDataFrame([(k, "\n".join(texts[i] for i in ids)) for k, (_, ids) in enumerate(licences.RULES)]
+                                 + [(100 + k, text) for k, (_, text) in enumerate(licences.SENTENCES)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.find_licences(docs).collect()}
+    assert all(name in found[k].licences for k, (name, _) in enumerate(licences.RULES))
+    assert all(found[100 + k].sentence_ids == [name] for k, (name, _) in enumerate(licences.SENTENCES))
+
+
 def test_language_model_beats_word_counts(docs, small_dir, spark):
     assert class_model.score_texts(docs.select("doc_id", "text")).count() == docs.count()
     found = class_model.score_texts(spark.read.parquet(f"{small_dir}/documents.parquet")).filter("held_out").agg({"score": "sum", "base_score": "sum"}).first()
