@@ -23,7 +23,6 @@ from clickflow.session import fresh_dir
 
 COORDINATES, MINIMA, MATCHES = 24, 3, 2
 BLOCK_SHINGLES = 2_000_000
-HASH_BITS = 44
 
 
 def shingle_sets(texts: pa.Array, size: int):
@@ -42,9 +41,11 @@ def shingle_sets(texts: pa.Array, size: int):
         keep = (stop - begin == size) | (begin == cuts[text]) if len(words) else begin > 0
         begin, stop, text = begin[keep], stop[keep], text[keep]
         values = hasher.between(hasher.sequences(words), begin, stop)
-        keys = np.unique(text.astype(np.uint64) << np.uint64(HASH_BITS) | values >> np.uint64(64 - HASH_BITS))
-        split = np.searchsorted(keys, np.arange(last - first + 1, dtype=np.uint64) << np.uint64(HASH_BITS))
-        yield first, keys & np.uint64((1 << HASH_BITS) - 1), split
+        order = np.lexsort((values, text))
+        values, text = values[order], text[order]
+        new = np.ones(len(values), bool)
+        new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+        yield first, values[new], np.searchsorted(text[new], np.arange(last - first + 1))
 
 
 def signatures(sets: np.ndarray, split: np.ndarray) -> np.ndarray:

@@ -121,6 +121,12 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.remove_near_duplicates(docs).columns == docs.columns
 
 
+def test_shingles_with_close_hashes_stay_apart():
+    # the hashes of these two words differ in their last 20 bits only
+    (found,) = near_duplicates.shingle_sets(near_duplicates.pa.array(["14577785 12576196 14577785", None, "12576196"]), 1)
+    assert found[2].tolist() == [0, 2, 2, 3] and found[1][2] in found[1][:2]
+
+
 def test_repeated_bytes_match_every_window(docs, rows):
     window, places = 60, {}
     texts = [(t or "").encode() for _, t in rows]
