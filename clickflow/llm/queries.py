@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, repeated_bytes, spotsigs, token_planes, toxicity
+from clickflow.llm import class_model, decontamination, licences, line_runs, near_duplicates, packing, repeated_bytes, secret_scan, spelling, spotsigs, token_planes, toxicity, vector_codes
 from clickflow.llm.bytestrings import small_arrow_batches
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import fresh_dir
@@ -80,3 +80,28 @@ def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFr
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, with a digest of the three general kinds."""
+    found = secret_scan.find_secrets(documents(spark, sf_dir))
+    general = ("assign", "access", "hex")
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in general]
+    base = F.filter("secrets", lambda s: s["kind"].isin(*general))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
+                        secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with its error and that of its label."""
+    rows = read_table(spark, sf_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    coded, codebooks = vector_codes.compress_vectors(rows)
+    path = fresh_dir(spark, "embedding-codes")
+    coded.write.parquet(path)
+    return vector_codes.with_label_errors(spark.read.parquet(path)).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def spelling_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usual form of every common word; one occurrence in 199 loses a letter first."""
+    return spelling.spelling_variants(documents(spark, sf_dir), typo_every=199)
