@@ -86,9 +86,12 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document, with a digest of the three general kinds."""
     found = secret_scan.find_secrets(documents(spark, sf_dir))
     general = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in general]
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(*general))
-    return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, general), F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("secrets")).alias("spans"))
 
 
