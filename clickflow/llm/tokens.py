@@ -25,7 +25,7 @@ LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 #: around white space, and between Latin letters and the punctuation after them.
 UNITS = (rf" ?[{LATIN}]++(?=[{WHITE_SPACE}.,;:!?]|\Z)| ?[^{WHITE_SPACE}]+"
          rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 160 << 20
 TEXTS_AT_ONCE = 256
 
 
@@ -67,7 +67,9 @@ class Encoder:
         self.by_word = (not self.tokenizer.normalizer and cutter.get("type") == "ByteLevel"
                         and cutter.get("use_regex", True) and not cutter.get("add_prefix_space"))
         self.units = re.compile(UNITS)
+        # Words seen lately, and those of the time before: a word that comes again moves on, the others go.
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.size, self.cache_bytes = 0, cache_bytes
 
     @staticmethod
@@ -91,7 +93,6 @@ class Encoder:
                 raise ValueError("this tokenizer doesn't keep lines apart")
             data, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), len(ids) * 4]
             self.known.update((w, data[a:b]) for w, a, b in zip(lines, (cuts * 4 + 4).tolist(), ends))
-        self.size += sum(map(len, words)) * 5 + 200 * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -100,8 +101,12 @@ class Encoder:
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [self.units.findall(t) for t in texts[i:i + TEXTS_AT_ONCE]]
             words = set().union(*cut)
-            if self.size > self.cache_bytes:
-                self.known, self.size = {}, 0
-            self._learn(words.difference(self.known))
+            if self.size > self.cache_bytes / 2:
+                self.earlier, self.known, self.size = self.known, {}, 0
+            new = words.difference(self.known)
+            again = new.intersection(self.earlier)
+            self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+            self._learn(new - again)
+            self.size += sum(map(len, new)) * 5 + 200 * len(new)
             out += [b"".join(map(self.known.__getitem__, x)) for x in cut]
         return out
