@@ -24,6 +24,21 @@ def parse_clicks(lines: DataFrame, sep: str = " ", value: str = "value",
     return parsed.select(key, "p.ok", "p.user", "p.url", "p.timestamp")
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, value``: the lines of files with their numbers, from 1.
+
+    ``lines``: ``path, block_start, value`` as :func:`clickflow.sources.text.log_scan` gives
+    them.  Spark reads a large file in several blocks, each in order within one
+    task.  The lines of every block are counted, the counts of a file's earlier blocks
+    add up to where a block begins, and that small table is joined to the lines.
+    """
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("path", "block_start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block_start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(blocks, ["path", "block_start"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "value")
+
+
 def split_click_lines(lines: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFrame]:
     """Split log lines into (clicks, quarantine).
 

@@ -115,7 +115,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
              .mapInArrow(_fold_sorted(2, reduce, local_schema), local_schema))
 
     totals = local.groupBy(key, bucket).agg(
-        F.max_by(F.struct(*acc_names), F.col(order)).alias("_total"))
+        F.max_by(F.struct(*acc_names), F.struct(order)).alias("_total"))  # in a struct, a null comes first
     totals = totals.select(key, bucket, *[F.col(f"_total.{n}").alias(n) for n in acc_names])
     carry_schema = T.StructType([out_schema[key], T.StructField(bucket, T.LongType()),
                                  T.StructField("_has", T.BooleanType()),

@@ -27,3 +27,30 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")
+
+
+def _log_lines(files: DataFrame, folder: str) -> DataFrame:
+    # The reader gives a file's path as a URI, where only a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    context = files.sparkSession.sparkContext
+    watched = context._jvm.org.apache.hadoop.fs.Path(folder)
+    root = watched.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(watched).toUri().getPath().rstrip("/") + "/"
+    return files.select(F.substring(full, F.instr(full, root) + len(root), F.length(full)).alias("path"),
+                        F.col("_metadata.file_block_start").alias("block_start"), "value")
+
+
+def log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, block_start, value``: the lines of all files in and under ``folder``.
+
+    ``path`` is relative to the folder.  Only a line feed ends a line, so a carriage
+    return stays part of its text.
+    """
+    return _log_lines(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder), folder)
+
+
+def log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`log_scan` as a stream: lines of files as they appear in and under ``folder``."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _log_lines(reader.load(folder), folder)

@@ -14,14 +14,12 @@ same batch id and the same input.  The writers here make that harmless:
 * :class:`BatchTable`: the rows of each batch, as a table partitioned by
   ``batch_id`` and ``attempt``.  One version per batch id also serves as a
   value carried from batch to batch (:meth:`BatchTable.latest_before`).
-* :class:`CarriedState`: per-key values carried between batches, of which
-  only the two newest versions are kept.
 * :class:`UpsertLog`: changed rows per key; reading it keeps the latest row
   of every key, which makes each batch an upsert (merge on read), starting
-  from the latest periodic snapshot.
+  from the latest periodic snapshot.  It also holds the values that jobs carry
+  per key from batch to batch, so a batch writes only the keys it touches.
 
-Only :class:`CarriedState` deletes, and only versions it wrote itself in the
-same run.  Commit markers are listed with one file-system
+Nothing here deletes.  Commit markers are listed with one file-system
 call; no Spark job is run to find them.
 """
 
@@ -29,6 +27,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,41 +198,6 @@ class BatchTable:
         return self.latest_before(spark, max(commits) + 1) if commits else None
 
 
-class CarriedState:
-    """Values carried from micro-batch to micro-batch, one full version per batch.
-
-    A batch reads the latest committed version before it and writes its own.
-    Only the two newest versions can still be read (a replay of the next batch
-    needs the newest), so once a third is committed, versions that this
-    object wrote earlier in the same run are removed: storage stays at two
-    versions however long the stream runs.  Versions left by an earlier run
-    are never touched.
-    """
-
-    KEEP = 2
-
-    def __init__(self, path: str):
-        self.table = BatchTable(path)
-        self._written: list[tuple[int, str]] = []
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return self.table.committed(spark, batch_id)
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        return self.table.latest_before(spark, batch_id)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        attempt = self.table.write(df, batch_id)
-        if attempt is None:
-            return
-        self._written.append((batch_id, attempt))
-        spark = df.sparkSession
-        while len(self._written) > self.KEEP:
-            old_id, old_attempt = self._written.pop(0)
-            fs, hpath = _fs(spark, self.table.attempt_folder(old_id, old_attempt))
-            fs.delete(hpath, True)
-
-
 class UpsertLog:
     """A keyed table kept current by per-batch upserts of changed rows.
 
@@ -248,6 +213,21 @@ class UpsertLog:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.table.committed(spark, batch_id)
+
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows that earlier batches left for the keys of ``batch``; None when there was no batch."""
+        spark = batch.sparkSession
+        if not any(b < batch_id for b in self.table.commits(spark)):
+            return None
+        rows = self._current(spark, upto=batch_id - 1)
+        if not self.keys:
+            return rows
+        touched = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
+        return rows.join(touched, reduce(and_, same), "left_semi")
+
     def write(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         self.table.write(changed, batch_id)
@@ -279,4 +259,4 @@ class UpsertLog:
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        return latest.where(F.col("_row").isNotNull()).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])

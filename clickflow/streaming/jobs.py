@@ -18,24 +18,26 @@ Three kinds of output are used:
 
 from __future__ import annotations
 
-from typing import Mapping
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.functions.parse import decode_utf8, parse_click_line
 from clickflow.functions.render import event_review_text
 from clickflow.functions.time import watermark_from_max
-from clickflow.operators import event_time, transforms
+from clickflow.operators import event_time, transforms, udf
 from clickflow.operators.prefix import count_rows, max_of, min_of
 from clickflow.operators.prefix import running as prefix_running
 from clickflow.operators.prefix import totals as prefix_totals
-from clickflow.operators.clicklog import parse_clicks
+from clickflow.operators.clicklog import number_lines
 from clickflow.operators.running import best_record
 from clickflow.operators.wordcount import batch_word_count
 from clickflow.sources.jdbc import RelationalTarget
 from clickflow.sources.kafka import TopicSink, decode_messages, to_records
-from clickflow.streaming.batches import BatchTable, CarriedState, UpsertLog
+from clickflow.streaming.batches import BatchTable, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -64,10 +66,10 @@ def run_to_end(query: StreamingQuery) -> None:
 # Per-record running values.
 #
 # Each micro-batch runs the same bucketed scan as the table forms, started
-# from per-key totals carried over from the previous batch.  The totals are a
-# table versioned by batch id under ``<output_dir>/_state``: a batch reads the
-# latest committed version before it, writes its rows, then commits its own
-# version.  A replayed batch therefore recomputes the same rows from the same
+# from per-key totals carried over from earlier batches.  The totals are a keyed
+# table under ``<output_dir>/_state``: a batch reads those of its own keys as
+# earlier batches left them, writes its rows, then commits new totals for these
+# keys alone.  A replayed batch therefore recomputes the same rows from the same
 # totals, and one already committed is skipped.  Rows of one key in one batch
 # are spread over buckets exactly as in the table form, so a hot key never
 # lands in one task.
@@ -81,20 +83,24 @@ def start_running(stream: DataFrame, keys: list[str], order: list[str], specs: l
     spec) into the rows to write.
     """
     out = BatchTable(output_dir)
-    state = CarriedState(f"{output_dir}/_state")
+    state = UpsertLog(f"{output_dir}/_state", keys)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.committed(spark, batch_id):
             return
-        carried = state.latest_before(spark, batch_id)
-        # Read three times (bucket plan, scan, totals): keep it after the first.
+        # Read several times (carried keys, bucket plan, scan, totals): keep it after the first.
         batch = batch.persist()
         try:
+            carried = state.before(batch, batch_id)
+            if carried is not None:
+                carried = carried.persist()
             scanned = prefix_running(batch, keys, order, specs, exclusive=exclusive,
                                      initial=carried)
             out.write(project(scanned), batch_id)
             state.write(prefix_totals(batch, keys, specs, carried), batch_id)
+            if carried is not None:
+                carried.unpersist()
         finally:
             batch.unpersist()
 
@@ -172,8 +178,8 @@ def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
     global running maximum of (clicks, seq, user) from the carried leader.
     """
     out = BatchTable(output_dir)
-    counts_state = CarriedState(f"{output_dir}/_counts")
-    leader_state = CarriedState(f"{output_dir}/_leader")
+    counts_state = UpsertLog(f"{output_dir}/_counts", ["user"])
+    leader_state = UpsertLog(f"{output_dir}/_leader", [])
     count = [count_rows("clicks")]
     lead = [max_of("leader", lambda: F.struct(F.col("clicks").alias("clicks"),
                                               F.col("seq").alias("seq"),
@@ -183,9 +189,9 @@ def start_most_active_user(clicks: DataFrame, output_dir: str, checkpoint: str,
         spark = batch.sparkSession
         if leader_state.committed(spark, batch_id):
             return
-        counts = counts_state.latest_before(spark, batch_id)
-        leader = leader_state.latest_before(spark, batch_id)
         batch = batch.persist()
+        counts = counts_state.before(batch, batch_id)
+        leader = leader_state.before(batch, batch_id)
         counted = prefix_running(batch, ["user"], ["seq"], count, initial=counts).persist()
         try:
             leaders = prefix_running(counted, [], ["seq"], lead, initial=leader)
@@ -294,8 +300,6 @@ def start_kafka_click_read(records: DataFrame, output_dir: str, checkpoint: str,
 
 def _parse_records(batch: DataFrame) -> DataFrame:
     """The value of every message as it came, and its parse."""
-    from clickflow.functions.parse import decode_utf8, parse_click_line
-
     text = batch.select("partition", "offset", "value", decode_utf8("value").alias("raw"))
     return text.select("partition", "offset", "value", parse_click_line("raw").alias("p"))
 
@@ -350,12 +354,11 @@ def start_click_log_etl(lines: DataFrame, output_dir: str, quarantine_dir: str,
                         sep: str = " ", trigger: Mapping | None = None) -> StreamingQuery:
     """Parse new click-log lines; write valid ones as EventReview text.
 
-    Output rows are JSON lines ``{"line_id": ..., "value": "EventReview{...}"}``
-    under ``output_dir``; malformed lines go to ``quarantine_dir``.
+    ``<output_dir>/text`` gets plain text files with a rendered line for each
+    click, and ``<output_dir>/table`` the same lines with their ``line_id``.
+    Malformed lines go to ``quarantine_dir``.
     """
-    from clickflow.functions.parse import parse_click_line
-
-    rendered_table = BatchTable(output_dir, fmt="json")
+    table, text = BatchTable(f"{output_dir}/table"), BatchTable(f"{output_dir}/text", fmt="text")
     quarantine = BatchTable(quarantine_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -364,7 +367,8 @@ def start_click_log_etl(lines: DataFrame, output_dir: str, quarantine_dir: str,
         try:
             rendered = parsed.where(F.col("p.ok")).select(
                 "line_id", event_review_text("p.user", "p.url", "p.timestamp").alias("value"))
-            rendered_table.write(rendered, batch_id)
+            table.write(rendered, batch_id)
+            text.write(rendered.select("value"), batch_id)
             quarantine.write(parsed.where(~F.col("p.ok")).select("line_id", "path", "value"),
                              batch_id)
         finally:
@@ -373,6 +377,81 @@ def start_click_log_etl(lines: DataFrame, output_dir: str, quarantine_dir: str,
     return _each_batch(lines, per_batch, checkpoint, trigger)
 
 
-def read_click_log_etl(spark: SparkSession, output_dir: str, quarantine_dir: str) -> DataFrame:
+def read_click_log_etl(spark: SparkSession, output_dir: str) -> DataFrame:
     """``line_id, value`` of the committed batches of :func:`start_click_log_etl`."""
-    return BatchTable(output_dir, fmt="json").read(spark).select("line_id", "value")
+    return BatchTable(f"{output_dir}/table").read(spark)
+
+
+def start_click_log_folder(lines: DataFrame, output_dir: str, quarantine_dir: str, checkpoint: str,
+                           sep: str = " ", trigger: Mapping | None = None) -> StreamingQuery:
+    """``path, line_no, user, url, timestamp`` of every click in new log files.
+
+    ``lines`` comes from :func:`clickflow.sources.text.log_stream`.  A file is
+    numbered as a whole in the batch that picks it up, however many tasks read
+    it.  Malformed lines go to ``quarantine_dir`` with path, number and raw text.
+    """
+    clicks, quarantine = BatchTable(output_dir), BatchTable(quarantine_dir)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = number_lines(batch).select(
+            "path", "line_no", "value", parse_click_line("value", sep).alias("p")).persist()
+        try:
+            clicks.write(parsed.where(F.col("p.ok")).select(
+                "path", "line_no", "p.user", "p.url", "p.timestamp"), batch_id)
+            quarantine.write(parsed.where(~F.col("p.ok")).select("path", "line_no", "value"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    return _each_batch(lines, per_batch, checkpoint, trigger)
+
+
+def start_click_dedup(clicks: DataFrame, output_dir: str, checkpoint: str,
+                      trigger: Mapping | None = None) -> StreamingQuery:
+    """``seq, user, url, timestamp`` of every click's first delivery.
+
+    Spark's state store keeps each click for good, with the times of the first
+    and the latest micro-batch that brought it: they are equal only in the batch
+    where the click is new.  Of several deliveries in that batch, the one with the
+    smallest ``seq`` passes.  Nulls equal each other, and text compares exactly.
+    """
+    passed = BatchTable(output_dir)
+    seen = (clicks.withColumn("batch_time", F.current_timestamp()).groupBy("user", "url", "timestamp")
+            .agg(F.min("seq").alias("seq"), F.min("batch_time").alias("first"), F.max("batch_time").alias("latest")))
+    new = seen.where(F.col("first") == F.col("latest")).select("seq", "user", "url", "timestamp")
+    return _each_batch(new, lambda df, bid: passed.write(df, bid), checkpoint, trigger, mode="update")
+
+
+def start_keyed_reduce(rows: DataFrame, key: str, order: str, fold: Callable[[tuple, tuple], tuple],
+                       values: Sequence[str], value_schema: str, output_dir: str, checkpoint: str, *,
+                       associative: bool = False, trigger: Mapping | None = None,
+                       **options) -> StreamingQuery:
+    """``key, order`` and the folded values after every arriving row.
+
+    The streaming form of :func:`clickflow.operators.udf.keyed_reduce`, which takes
+    ``fold`` and ``options``.  Each micro-batch folds its rows behind the last result
+    of their keys, which stands in as a first row without an ``order`` value; rows
+    themselves need one, and must arrive in order.  No task gathers a key's rows: they
+    are walked in sorted order, and with ``associative`` a hot key is spread over tasks.
+    """
+    out, last = BatchTable(output_dir), UpsertLog(f"{output_dir}/_last", [key])
+    names = [f.name for f in T._parse_datatype_string(value_schema).fields]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if last.committed(batch.sparkSession, batch_id):
+            return
+        batch = batch.persist()
+        try:
+            carried, arrived = last.before(batch, batch_id), batch
+            if carried is not None:
+                first = carried.select(key, F.lit(None).cast(batch.schema[order].dataType).alias(order),
+                                       *[F.col(n).alias(v) for n, v in zip(names, values)])
+                arrived = first.unionByName(batch)
+            folded = udf.keyed_reduce(arrived, key, order, fold, values, value_schema, associative=associative, **options)
+            out.write(folded.where(F.col(order).isNotNull()), batch_id)
+            stored = out.latest_before(batch.sparkSession, batch_id + 1)
+            results = stored.groupBy(key).agg(F.max_by(F.struct(*names), F.col(order)).alias("last"))
+            last.write(results.select(key, "last.*"), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _each_batch(rows.select(key, order, *values), per_batch, checkpoint, trigger)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clickflow.operators import transforms, udf, wordcount
-from clickflow.plans import text
+from clickflow.operators import transforms, wordcount
+from clickflow.plans import streams, text
 from clickflow.sources.sinks import label_text, write_text
 from clickflow.sources.text import text_scan, text_stream
 from clickflow.streaming import jobs
-from clickflow.streaming.keyed import keyed_reduce_stream
 from clickflow.streaming.sources import file_stream
 from helpers import rows_of
 
@@ -63,20 +64,14 @@ def test_connect_streams_on_streams(spark, work):
     assert got == [("int", 1, "5"), ("int", 2, None), ("long", 1, "-9223372036854775808")]
 
 
-def test_keyed_reduce_stream_equals_table(spark, work):
-    rows = [(i, "ab"[i % 3 == 0], i * 10) for i in range(1, 30)]
-    schema = "seq long, user string, n long"
-    spark.createDataFrame(rows, schema).write.parquet(f"{work}/in")
-    stream = file_stream(spark, f"{work}/in", spark.createDataFrame([], schema).schema)
-    folded = keyed_reduce_stream(stream, "user", ["seq"], lambda a, r: (max(a[0], r[0]),),
-                                 ["n"], "top long")
-    q = folded.writeStream.format("parquet").option("path", f"{work}/out") \
-        .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
-    jobs.run_to_end(q)
-    table = udf.keyed_reduce(spark.createDataFrame(rows, schema), "user", "seq",
-                             lambda a, r: (max(a[0], r[0]),), ["n"], "top long")
-    assert rows_of(spark.read.parquet(f"{work}/out").select("user", "seq", "top")) == \
-        rows_of(table.select("user", "seq", "top"))
+def test_a_named_broker_is_subscribed_to(spark, small_dir):
+    # No broker or connector is at hand, so the subscription itself is where this ends.
+    spark.conf.set(streams.BROKER_KEY, "broker.invalid:9092")
+    try:
+        with pytest.raises(AnalysisException, match="(?i)kafka"):
+            streams.kafka_click_read(spark, small_dir)
+    finally:
+        spark.conf.unset(streams.BROKER_KEY)
 
 
 def test_text_file_word_count_splits_every_line_end(spark, work):

@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import event_time, running, wordcount
-from clickflow.schemas import CLICK, KAFKA_RECORD, TEXT_LINE
+from clickflow.plans import streams
+from clickflow.schemas import CLICK, CLICK_LOG, KAFKA_RECORD, TEXT_LINE
 from clickflow.sources.jdbc import RelationalTarget
 from clickflow.sources.kafka import TopicSink, header
+from clickflow.sources.text import log_stream
 from clickflow.streaming import jobs
 from clickflow.streaming.batches import BatchTable
 from clickflow.streaming.sources import file_stream
@@ -186,18 +188,98 @@ def test_half_written_attempt_is_not_read(spark, work):
     assert not table.write(df, 0)
 
 
-def test_carried_state_keeps_two_versions(spark, work):
-    rows = make_clicks(12, 60)
+def test_a_batch_writes_the_state_of_its_own_keys(spark, work):
+    rows = [(i, f"user{i // 10}" if i % 10 else None, "/a", i) for i in range(50)]
     feed = Feed(spark, work, rows, CLICK, 0, files=5)
     feed.release(5)
     jobs.run_to_end(jobs.start_running_clicks(feed.stream(), f"{work}/out", f"{work}/ck"))
-    kept = [name for name in os.listdir(f"{work}/out/_state") if name.startswith("batch_id=")
-            and os.listdir(f"{work}/out/_state/{name}")]
-    assert sorted(kept) == ["batch_id=3", "batch_id=4"]
+    state = BatchTable(f"{work}/out/_state").read(spark, keep_batch_id=True)
+    assert sorted((r.batch_id, r.user or "", r.clicks) for r in state.collect()) == sorted(
+        [(b, f"user{b}", 9) for b in range(5)] + [(b, "", b + 1) for b in range(5)])
     assert rows_of(jobs.read_rows(spark, f"{work}/out")) == rows_of(
         running.running_clicks(spark.createDataFrame(rows, CLICK)))
 
 
+@pytest.mark.parametrize("options", [{"associative": False}, {"associative": True, "rows_per_bucket": 5}])
+def test_folds_go_on_over_batches_and_a_restart(spark, work, options):
+    """One user sends a third of all clicks; small buckets spread these over tasks."""
+    rows = [(i, [None, "hot", f"u{i % 7}"][i % 3], None if i % 5 == 0 else f"/{i}", 2**62 + i * 37 % 50) for i in range(90)]
+    feed = Feed(spark, work, rows, CLICK, 0)
+
+    def start(source):
+        counted = source.withColumn("clicks", F.lit(1).cast("bigint"))
+        return jobs.start_keyed_reduce(counted, "user", "seq", streams.later_click, ["clicks", "url", "timestamp"],
+                                       "clicks bigint, url string, timestamp bigint", f"{work}/out", f"{work}/ck", **options)
+
+    two_phase(feed, start)
+    expected, last = [], {}
+    for seq, user, url, at in rows:
+        last[user] = streams.later_click(last[user], (1, url, at)) if user in last else (1, url, at)
+        expected.append((seq, user, *last[user]))
+    got = jobs.read_rows(spark, f"{work}/out").select("seq", "user", "clicks", "url", "timestamp")
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_redelivered_clicks_pass_once(spark, work):
+    # Clicks made up for the test: copies within a file, in later files and after the restart.
+    kinds = [("Ann", "/a", 1), ("ann", "/a", 1), ("Ann", None, 1), (None, None, 1), ("Ann ", "/a", 1), ("Ann", "/a", -5)]
+    rows = [(i, *kinds[i * i % 11 % 6]) for i in range(40)] + [(40, "new", "/a", 1), (41, "new", "/a", 1)]
+    feed = Feed(spark, work, rows, CLICK, 0)
+    two_phase(feed, lambda s: jobs.start_click_dedup(s, f"{work}/out", f"{work}/ck"))
+    first = {}
+    for seq, *click in rows:
+        first.setdefault(tuple(click), seq)
+    got = jobs.read_rows(spark, f"{work}/out").select("seq", "user", "url", "timestamp")
+    assert sorted(map(tuple, got.collect())) == sorted((seq, *click) for click, seq in first.items())
+
+
+def test_log_files_are_numbered_over_their_blocks(spark, work):
+    """Files of several blocks and folders, in two groups with a restart between."""
+    inbox, expected, bad = f"{work}/in box+1", [], []
+
+    def add(name, lines, end="\n"):
+        path = os.path.join(inbox, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path + ".tmp", "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + end)
+        os.rename(path + ".tmp", path)
+        for number, line in enumerate(lines, 1):
+            fields = line.split(" ")
+            if len(fields) >= 3 and fields[2].strip().isdigit():
+                expected.append((name, number, fields[0], fields[1], int(fields[2])))
+            else:
+                bad.append((name, number, line))
+
+    def run():
+        jobs.run_to_end(jobs.start_click_log_folder(log_stream(spark, inbox), f"{work}/out", f"{work}/bad", f"{work}/ck"))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        add("web 1/a+b%.log", [f"user{i} /p?{'x' * (i % 40)} {i}" + "\r" * (i % 3) for i in range(300)])
+        add("é.log", ["", "Ann /a 5", "Ann  /a 5", "Ann\r/a 5 6", "Ann /a 5", "x y 1.5"], end="")
+        run()
+        add("web 1/c.log", ["Bob /b 7 later", "Bob /b"] * 60)
+        run()
+        run()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = jobs.read_rows(spark, f"{work}/out").select("path", "line_no", "user", "url", "timestamp")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert sorted(map(tuple, jobs.read_rows(spark, f"{work}/bad").select("path", "line_no", "value").collect())) == sorted(bad)
+
+
+def test_rendered_log_lines_are_text_files(spark, work):
+    rows = [(i, "f", line) for i, line in enumerate(["Ann /a 1000", "bad", "Bob /b 1230", "Ann /a 1000"])]
+    feed = Feed(spark, work, rows, CLICK_LOG, 0, files=2)
+    two_phase(feed, lambda s: jobs.start_click_log_etl(s, f"{work}/out", f"{work}/bad", f"{work}/ck"))
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(f"{work}/out/text")
+    ann, bob = ("EventReview{user='Ann', url='/a', timestamp=1970-01-01 00:00:01.0}",
+                "EventReview{user='Bob', url='/b', timestamp=1970-01-01 00:00:01.23}")
+    assert sorted(r.value for r in files.collect()) == [ann, ann, bob]
+    assert sorted(map(tuple, jobs.read_click_log_etl(spark, f"{work}/out").collect())) == [(0, ann), (2, bob), (3, ann)]
+
+
 def test_upsert_log_reads_from_snapshots(spark, work):
     from clickflow.streaming.batches import UpsertLog
 
