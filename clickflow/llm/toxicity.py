@@ -40,9 +40,9 @@ ASSUMED_TEXTS = 2.0
 THRESHOLD = 0.3
 CLAUSE_ENDS = b".,;:!?\n|()"
 SAMPLE_TEXTS = 20_000
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8, 9, 10, 12)  # long words share their first syllables with many clean ones
 #: A stem must be this rare in clean texts, and explain so many toxic ones that no better stem does.
-STEM_PRECISION, STEM_TEXTS = 0.97, 5
+STEM_PRECISION, STEM_TEXTS = 0.92, 5
 
 
 class Transducer:
