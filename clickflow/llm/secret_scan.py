@@ -11,6 +11,7 @@ All work on rows is done by Spark's own functions.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from re import _constants as node
 from re import _parser
@@ -93,6 +94,13 @@ def trigram_query(pattern: str) -> list[Clause]:
     return clauses
 
 
+def narrowed(queries: dict[str, list[Clause]], keep: int = 2) -> dict[str, list[Clause]]:
+    """The same queries with at most ``keep`` trigrams in a set: those that most sets share, so the index stays small."""
+    shared = Counter(t for query in queries.values() for clause in query for trigrams in clause for t in trigrams)
+    return {kind: [[frozenset(sorted(s, key=lambda t: (-shared[t], t))[:keep]) for s in clause] for clause in query]
+            for kind, query in queries.items()}
+
+
 # The index.
 
 def _key() -> Column:
@@ -186,7 +194,7 @@ def find_secrets(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
     """
     rules, spark = list(rules), docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
+    queries = narrowed({r.kind: q for r in rules if (q := trigram_query(r.pattern))})
     wanted = {t for query in queries.values() for clause in query for trigrams in clause for t in trigrams}
     if wanted:
         path = fresh_dir(spark, "secret-candidates")
