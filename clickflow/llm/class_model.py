@@ -3,12 +3,18 @@
 A word depends on the class of the word before it: the model multiplies the probability
 of the word's class after that class with the probability of the word in its class.  The
 classes come from exchange clustering: each word moves to the class that makes the training
-text likeliest, until none moves.
+text likeliest.
 
-The most frequent words are clustered one by one, all others by their endings, so the table
-of neighbours has a fixed size on any corpus.  Word counts cover all training texts and stay
-distributed: the counts of frequent words travel with the tasks, and a text's other words meet
-theirs in a join.  Words that training didn't see share the probability taken from seen ones.
+Clustering starts with the most frequent words one by one and all others by their endings,
+on a table of fixed size.  Then sweeps over the stored table of all words move each one by
+itself, whatever the size of the vocabulary.  Only the counts between classes reach Spark's
+driver.  The classes of common words travel with the tasks as contexts; a less common word
+stands for its ending where it is the context, and meets its own class in a join where it is
+predicted.
+
+The probability of unseen words after a class is that of words seen once.  It is shared among
+as many unseen words as the counts of rare ones suggest (Chao's estimate), so that the
+probabilities of all words add up to 1.
 
 Words are handled as 64-bit hashes.
 """
@@ -26,15 +32,22 @@ from clickflow.llm.bytestrings import Hasher, blocks, freeing, utf8
 from clickflow.session import fresh_dir
 
 END = np.uint64(1)  # the hash of the token that ends each text and stands before it
-CLUSTERED_WORDS = 512
+FIRST_WORDS = 512  # clustered one by one before the sweeps over all words
 ENDINGS = 256
 ENDING_BYTES = 3
 CLASSES = 48
-SWEEPS = 12
+FIRST_SWEEPS = 12
+SCANS = 2
+MOVES = 3  # sweeps over all words after each scan of the texts
 COMMON_WORDS = 1 << 18
 UNSEEN = 0.1
 
 
+def level() -> Column:
+    """The logarithm of a word's count, in sixteenths of a doubling."""
+    return F.floor(F.log2("n") * 16)
+
+
 def held_out(doc_id: Column) -> Column:
     """Texts that the model doesn't learn from: a tenth of the ids, by checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 10 == 0, F.lit(False))
@@ -70,62 +83,66 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Counts of the common words, and totals over all words."""
+    """Counts and classes of the common words, and totals over all words."""
 
     words: np.ndarray  # sorted hashes
     counts: np.ndarray
-    items: np.ndarray  # what each word is clustered as
+    items: np.ndarray  # what each word is clustered as at first
+    least: float  # the level of frequency from which on words are common
     n_tokens: int
     n_words: int
-    discount: float
-    rare_types: np.ndarray  # distinct words of each ending that aren't clustered by themselves
+    once: int
+    twice: int
+    classes: np.ndarray | None = None
+    ending_classes: np.ndarray | None = None
 
     @staticmethod
     def of(counts: DataFrame) -> Vocabulary:
         """Take the most frequent words, as many as fit, by a histogram of the counts' logarithms."""
-        level = F.floor(F.log2("n") * 16)
-        sizes = {r.level: r for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("n"), F.sum("n").alias("tokens")).collect()}
-        taken, least = 0, None
+        sizes = {r.level: r for r in counts.groupBy(level().alias("level")).agg(F.count("*").alias("n"), F.sum("n").alias("tokens")).collect()}
+        taken, least = 0, float("inf")
         for k in sorted(sizes, reverse=True):
             taken += sizes[k].n
             if taken > COMMON_WORDS:
                 break
             least = k
-        common = counts.filter(level >= least).select("word", "n", "ending").toArrow() if least is not None else None
-        words = common["word"].to_numpy().view(np.uint64) if common else np.empty(0, np.uint64)
-        n = common["n"].to_numpy() if common else np.empty(0, np.int64)
-        endings = common["ending"].to_numpy() if common else np.empty(0, np.int64)
+        common = counts.filter(level() >= least).select("word", "n", "ending").toArrow()
+        words, n, items = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy(), common["ending"].to_numpy().astype(np.int64)
         order = np.argsort(words)
-        words, n, items = words[order], n[order], endings[order].astype(np.int64)
-        top = np.lexsort((words, -n, words != END))[:CLUSTERED_WORDS]
+        words, n, items = words[order], n[order], items[order]
+        top = np.lexsort((words, -n, words != END))[:FIRST_WORDS]
         items[top] = ENDINGS + np.arange(len(top))
-        types = np.zeros(ENDINGS)
-        for r in counts.groupBy("ending").count().collect():
-            types[r.ending] = r["count"]
-        np.subtract.at(types, endings[order][top], 1)
         few = {r.n: r.words for r in counts.filter("n <= 2").groupBy("n").agg(F.count("*").alias("words")).collect()}
-        once, twice = few.get(1, 0), few.get(2, 0)
-        return Vocabulary(words, n, items, sum(r.tokens for r in sizes.values()), sum(r.n for r in sizes.values()),
-                          once / (once + 2 * twice) if twice else 0.5, types)
+        return Vocabulary(words, n, items, least, sum(r.tokens for r in sizes.values()), sum(r.n for r in sizes.values()), few.get(1, 0), few.get(2, 0))
 
-    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each common word (0 for others) and what each word is clustered as."""
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word stands among the common ones, and whether it does."""
         if not len(self.words):
-            return np.zeros(len(words), np.int64), np.where(words == END, ENDINGS, endings)
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        common = self.words[place] == words
-        return np.where(common, self.counts[place], 0), np.where(common, self.items[place], np.where(words == END, ENDINGS, endings))
+        return place, self.words[place] == words
+
+    def first_items(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        place, common = self.find(words)
+        return np.where(words == END, ENDINGS, endings) if not len(self.words) else np.where(common, self.items[place], endings)
+
+    def contexts(self, place: np.ndarray, common: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The class that stands before each token; an end stands before the first."""
+        classes = self.ending_classes[endings]
+        classes[common] = self.classes[place[common]]
+        end, known = self.find(np.array([END]))
+        return np.append(self.classes[end] if known[0] else 0, classes[:-1])
 
 
 def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each clustered item follows each other one in the training texts: a table of fixed size."""
-    size = ENDINGS + CLUSTERED_WORDS
+    size = ENDINGS + FIRST_WORDS
 
     def count(batches):
         table = np.zeros(size * size, np.int64)
         for batch in batches:
             for _, _, words, endings in tokens(batch.column(0)):
-                items = vocabulary.find(words, endings)[1]
+                items = vocabulary.first_items(words, endings)
                 table += np.bincount(np.append(ENDINGS, items[:-1]) * size + items, minlength=size * size)
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(table[pairs])], ["pair", "n"])
@@ -137,7 +154,7 @@ def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def exchange(table: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+def exchange(table: np.ndarray, classes: int = CLASSES, sweeps: int = FIRST_SWEEPS) -> np.ndarray:
     """Assign items to classes so that the class bigrams are likeliest; items begin dealt out by frequency."""
     def f(x):
         return x * np.log(np.maximum(x, 1))
@@ -178,35 +195,114 @@ def exchange(table: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return of
 
 
+def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each word follows each class in the training texts: ``word, seen``, with a pair for each class."""
+    def count(batches):
+        for batch in batches:
+            keys = []
+            for _, _, words, endings in tokens(batch.column(0)):
+                place, common = vocabulary.find(words)
+                before = vocabulary.contexts(place, common, endings)
+                keys.append(place[common] * CLASSES + before[common])
+                rare = pa.array(words[~common].view(np.int64)), pa.array(before[~common].astype(np.int32)), pa.array(np.ones((~common).sum(), np.int64))
+                yield pa.RecordBatch.from_arrays(list(rare), ["word", "context", "n"])
+            if keys:
+                keys, n = np.unique(np.concatenate(keys), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(vocabulary.words[keys // CLASSES].view(np.int64)), pa.array((keys % CLASSES).astype(np.int32)),
+                                                  pa.array(n)], ["word", "context", "n"])
+
+    return (docs.filter("not held_out").select("text").mapInArrow(freeing(count), "word bigint, context int, n bigint")
+            .groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("seen")))
+
+
+def class_table(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each context, and how often words seen once do."""
+    found = (words.select("class", F.col("n").alias("total"), F.inline("seen")).groupBy("context", "class")
+             .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("total") == 1, F.col("n")).otherwise(0)).alias("once")).collect())
+    joint, once = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+    for r in found:
+        joint[r.context, r["class"]] = r.n
+        once[r.context] += r.once
+    return joint, once
+
+
+def move_words(words: DataFrame, joint: np.ndarray) -> DataFrame:
+    """Take each word out of its class and put it where the training text is likeliest; the other words stay meanwhile."""
+    share = joint.sum(0) / max(joint.sum(), 1) + 1e-9
+    fit = np.log(joint + share) - np.log(joint.sum(0) + 1)
+
+    def move(batches):
+        for batch in batches:
+            seen, n = batch.column("seen"), len(batch)
+            row = np.repeat(np.arange(n), seen.value_lengths().to_numpy(zero_copy_only=False))
+            pairs = seen.flatten()
+            follows = np.bincount(row * CLASSES + pairs.field("context").to_numpy(), pairs.field("n").to_numpy(), n * CLASSES).reshape(n, CLASSES)
+            now, gain = batch.column("class").to_numpy(), follows @ fit
+            others = np.maximum(joint.T[now] - follows, 0)
+            gain[np.arange(n), now] = (follows * (np.log(others + share[now][:, None]) - np.log(others.sum(1, keepdims=True) + 1))).sum(1)
+            yield batch.set_column(batch.schema.get_field_index("class"), "class", pa.array(gain.argmax(1).astype(np.int32)))
+
+    return words.mapInArrow(freeing(move), words.schema)
+
+
+def cluster(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Give every training word a class: ``word, n, class, seen``, stored; the vocabulary keeps the contexts of the last scan."""
+    spark = docs.sparkSession
+    of = exchange(count_neighbours(docs, vocabulary))
+    vocabulary.classes, vocabulary.ending_classes = of[vocabulary.items], of[:ENDINGS]
+    first = F.element_at(F.lit(of[:ENDINGS].tolist()), F.col("ending") + 1).cast("int")
+    words = counts.select("word", "n", first.alias("class"))
+    for scan in range(SCANS):
+        if scan:
+            common = words.filter(level() >= vocabulary.least).select("word", "class").toArrow()
+            vocabulary.classes = common["class"].to_numpy()[np.argsort(common["word"].to_numpy().view(np.uint64))].astype(np.int64)
+        words = words.select("word", "n", "class").join(count_contexts(docs, vocabulary), "word")
+        for _ in range(MOVES):
+            path = fresh_dir(spark, "word-classes")
+            words.write.parquet(path)
+            words = spark.read.parquet(path)
+            words = move_words(words, class_table(words)[0])
+        path = fresh_dir(spark, "word-classes")
+        words.write.parquet(path)
+        words = spark.read.parquet(path)
+    return words
+
+
 class ClassModel:
-    """Class transitions and word emissions as base-10 logarithms."""
-
-    def __init__(self, vocabulary: Vocabulary, table: np.ndarray):
-        self.vocabulary, self.of = vocabulary, exchange(table)
-        member = np.eye(CLASSES)[self.of]
-        joint = member.T @ table @ member
-        share = (joint.sum(0) + UNSEEN) / (joint.sum() + UNSEEN * CLASSES)
-        self.transition = np.log10((joint + share) / (joint.sum(1, keepdims=True) + 1))
-        unseen = vocabulary.discount * vocabulary.rare_types + UNSEEN
-        self.unseen = np.log10(unseen)
-        size = np.bincount(self.of, table.sum(0), CLASSES) + np.bincount(self.of[:ENDINGS], np.full(ENDINGS, UNSEEN), CLASSES)
-        self.size = np.log10(np.maximum(size, UNSEEN))
+    """Probabilities as base-10 logarithms: ``step`` from a context to a word of a class but for the word's own count."""
+
+    def __init__(self, vocabulary: Vocabulary, words: DataFrame):
+        self.vocabulary = v = vocabulary
+        joint, once = class_table(words)
+        common = words.filter(level() >= v.least).select("word", "class").toArrow()
+        self.of = common["class"].to_numpy()[np.argsort(common["word"].to_numpy().view(np.uint64))]
+        self.discount = v.once / (v.once + 2 * v.twice) if v.twice else 0.5
+        size = np.zeros(CLASSES)
+        for r in words.groupBy("class").agg(F.sum(F.col("n") - self.discount).alias("size")).collect():
+            size[r["class"]] = r.size
+        share = joint.sum(0) / max(joint.sum(), 1)
+        follows = (joint + share) / (joint.sum(1, keepdims=True) + 1)
+        unseen = (once + (v.once + UNSEEN) / (v.n_tokens + 2 * UNSEEN)) / (joint.sum(1) + 1)
+        tiny = np.finfo(float).tiny
+        self.step = np.log10(np.maximum(follows * (1 - unseen[:, None]), tiny)) - np.log10(np.where(size > 0, size, 1))
+        self.n_unseen = max(1.0, v.once * (v.once - 1) / (2 * (v.twice + 1)))
+        self.unseen = np.log10(unseen / self.n_unseen)
 
     def score(self, texts: pa.Array):
-        """For blocks of texts: per-text sums over common words, and the other words with what is known of them."""
+        """For blocks of texts: per-text sums over common words, and the other words with their contexts."""
         v = self.vocabulary
         for first, cuts, words, endings in tokens(texts):
-            n, items = v.find(words, endings)
-            classes = self.of[items]
-            before = np.append(self.of[ENDINGS], classes[:-1])  # each text follows an END
-            known = n > 0
-            emitted = np.log10(np.where(known, np.where(items >= ENDINGS, n, n - v.discount), 1))
-            parts = np.stack([self.transition[before, classes] - self.size[classes] + emitted,
-                              np.where(known, np.log10(n + 0.1), 0) - np.log10(v.n_tokens + 0.1 * (v.n_words + 1)), known])
+            place, common = v.find(words)
+            before = v.contexts(place, common, endings)
+            parts, found = np.zeros((3, len(words))), place[common]
+            if len(found):
+                parts[0, common] = self.step[before[common], self.of[found]] + np.log10(v.counts[found] - self.discount)
+                parts[1, common] = np.log10(v.counts[found] + 0.1)
+            parts[1] -= np.log10(v.n_tokens + 0.1 * (v.n_words + 1))
+            parts[2] = common
             sums = np.add.reduceat(parts, cuts[:-1], axis=1)
-            rare = np.flatnonzero(~known)
-            text = np.searchsorted(cuts, rare, "right") - 1
-            yield first, np.diff(cuts), sums, text, words[rare], self.unseen[np.minimum(items[rare], ENDINGS - 1)]
+            rare = np.flatnonzero(~common)
+            yield first, np.diff(cuts), sums, np.searchsorted(cuts, rare, "right") - 1, words[rare], before[rare]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -223,31 +319,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count_words(docs).write.parquet(paths[0])
     counts = spark.read.parquet(paths[0])
     vocabulary = Vocabulary.of(counts)
-    model = ClassModel(vocabulary, count_neighbours(docs, vocabulary))
+    classes = cluster(docs, counts, vocabulary)
+    model = ClassModel(vocabulary, classes)
 
     def score(batches):
         for batch in batches:
             row = batch.column("row")
-            for first, n_tokens, sums, text, words, unseen in model.score(batch.column("text")):
+            for first, n_tokens, sums, text, words, before in model.score(batch.column("text")):
                 here = batch.slice(first, len(n_tokens))
-                none = pa.nulls(len(n_tokens), pa.int64()), pa.nulls(len(n_tokens), pa.float64())
-                names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "unseen"]
+                none = pa.nulls(len(n_tokens), pa.int64()), pa.nulls(len(n_tokens), pa.int32())
+                names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "context"]
                 yield pa.RecordBatch.from_arrays([
                     here.column("row"), here.column("doc_id"), here.column("held_out"), pa.array(n_tokens), pa.array(sums[2].astype(np.int64)),
                     pa.array(sums[1]), pa.array(sums[0]), *none], names)
                 m = len(words)
                 yield pa.RecordBatch.from_arrays([
                     row.take(pa.array(text + first)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()), *[pa.nulls(m, pa.int64())] * 2,
-                    *[pa.nulls(m, pa.float64())] * 2, pa.array(words.view(np.int64)), pa.array(unseen)], names)
+                    *[pa.nulls(m, pa.float64())] * 2, pa.array(words.view(np.int64)), pa.array(before.astype(np.int32))], names)
 
     (docs.withColumn("row", F.monotonically_increasing_id())
      .mapInArrow(freeing(score), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
-                        "score double, word bigint, unseen double").write.parquet(paths[1]))
+                        "score double, word bigint, context int").write.parquet(paths[1]))
     scored = spark.read.parquet(paths[1])
-    rare = scored.filter("word is not null").select("row", "word", "unseen").join(counts.select("word", "n"), "word", "left")
+    steps = spark.createDataFrame([(a, b, float(model.step[a, b])) for a in range(CLASSES) for b in range(CLASSES)], "context int, class int, step double")
+    unseen = F.element_at(F.lit(model.unseen.tolist()), F.col("context") + 1)
+    rare = (scored.filter("word is not null").select("row", "word", "context")
+            .join(classes.filter(level() < vocabulary.least).select("word", "n", "class"), "word", "left")
+            .join(F.broadcast(steps), ["context", "class"], "left"))
     rare = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"),
-        F.sum(F.coalesce(F.log10(F.col("n") - vocabulary.discount), "unseen")).alias("rare_score"))
+        F.sum(F.coalesce(F.col("step") + F.log10(F.col("n") - model.discount), unseen)).alias("rare_score"))
     total = {c: F.col(c) + F.coalesce(more, F.lit(0)) for c, more in (("n_known", "rare_known"), ("base_score", "rare_base"), ("score", "rare_score"))}
     return (scored.filter("word is null").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens", total["n_known"].alias("n_known"), F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),

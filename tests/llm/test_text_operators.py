@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.llm import (class_model, decontamination, licences, line_runs, near_duplicates, packing, repeated_bytes, spotsigs,
                            token_planes, toxicity)
+from clickflow.llm.bytestrings import Hasher
 from clickflow.llm.tokens import Encoder, default_tokenizer
 from clickflow.session import fresh_dir
 
@@ -312,3 +316,48 @@ def test_sliding_minimum():
     x = np.random.default_rng(1).integers(0, 99, 50).astype(np.uint64)
     assert repeated_bytes.sliding_minimum(x, 7).tolist() == [min(x[k:k + 7]) for k in range(44)]
     assert len(repeated_bytes.spans([{"start": 0, "stop": 3}, {"start": 4, "stop": 9}], 5)) == 1
+
+
+def test_class_probabilities_add_up_and_scores_match_a_plain_model(spark):
+    training = [i for i in range(60) if zlib.crc32(str(i).encode()) % 10]
+    texts = ["the cat sat on the mat", "a dog sat on a rug", "the dog ran", "cat and dog", "", None, "x" * 5000 + " once"]
+    rows = [(i, texts[k % len(texts)]) for k, i in enumerate(training)] + [(None, "the rug ran")]
+    path = fresh_dir(spark, "small-corpus")
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", class_model.held_out(F.col("doc_id"))).write.parquet(path)
+    docs = spark.read.parquet(path)
+    counts = class_model.count_words(docs).cache()
+    vocabulary = class_model.Vocabulary.of(counts)
+    words = class_model.cluster(docs, counts, vocabulary)
+    model = class_model.ClassModel(vocabulary, words)
+    found = {r.word % 2**64: r for r in words.collect()}
+    assert len(found) == counts.count() == len({w for _, t in rows for w in (t or "").split()}) + 1
+
+    def chance(word, context):
+        if word not in found:
+            return 10 ** model.unseen[context]
+        return 10 ** model.step[context, found[word]["class"]] * (found[word].n - model.discount)
+
+    followed = {p.context for r in found.values() for p in r.seen}
+    for context in range(class_model.CLASSES):
+        total = sum(chance(w, context) for w in found) + model.n_unseen * 10 ** model.unseen[context]
+        assert total == pytest.approx(1), (context, context in followed)
+
+    hasher, contexts = Hasher(), dict(zip(vocabulary.words.tolist(), vocabulary.classes.tolist()))
+    text, end = "the dog sat on a rug", int(class_model.END)
+    expected, before = 0.0, contexts[end]
+    for word in [hasher.word(w) for w in text.split()] + [end]:
+        expected, before = expected + math.log10(chance(word, before)), contexts[word]
+    _, _, sums, _, rare, _ = next(model.score(pa.array([text])))
+    assert not len(rare) and sums[0, 0] == pytest.approx(expected)
+
+
+def test_language_model_takes_empty_tables_and_rare_words(spark, monkeypatch):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert class_model.score_texts(empty).count() == 0
+    rows = [(i, f"word{i % 7} and word{i % 5} new{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r for r in class_model.score_texts(docs).collect()}
+    monkeypatch.setattr(class_model, "COMMON_WORDS", 0)  # all words meet their counts in the join
+    joined = {r.doc_id: r for r in class_model.score_texts(docs).collect()}
+    assert len(joined) == 40 and all(joined[i].n_known == whole[i].n_known for i in whole)
+    assert all(joined[i].base_score == pytest.approx(whole[i].base_score) and -100 < joined[i].score < 0 for i in whole)
