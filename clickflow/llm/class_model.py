@@ -41,6 +41,8 @@ SCANS = 2
 MOVES = 3  # sweeps over all words after each scan of the texts
 COMMON_WORDS = 1 << 18
 UNSEEN = 0.1
+SLOT_BITS = 20
+SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 
 
 def level() -> Column:
@@ -95,6 +97,7 @@ class Vocabulary:
     twice: int
     classes: np.ndarray | None = None
     ending_classes: np.ndarray | None = None
+    slots: np.ndarray | None = None  # made in each task: a common word for each beginning of a hash
 
     @staticmethod
     def of(counts: DataFrame) -> Vocabulary:
@@ -119,8 +122,16 @@ class Vocabulary:
         """Where each word stands among the common ones, and whether it does."""
         if not len(self.words):
             return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return place, self.words[place] == words
+        if self.slots is None:
+            self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+            order = np.argsort(self.counts, kind="stable")  # where several words share a slot, the most frequent has it
+            self.slots[self.words[order] >> SLOT_SHIFT] = order
+        place = self.slots[words >> SLOT_SHIFT].astype(np.int64)
+        common = self.words[place] == words
+        others = np.flatnonzero(~common)
+        place[others] = np.minimum(np.searchsorted(self.words, words[others]), len(self.words) - 1)
+        common[others] = self.words[place[others]] == words[others]
+        return place, common
 
     def first_items(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         place, common = self.find(words)
@@ -130,7 +141,7 @@ class Vocabulary:
         """The class that stands before each token; an end stands before the first."""
         classes = self.ending_classes[endings]
         classes[common] = self.classes[place[common]]
-        end, known = self.find(np.array([END]))
+        end, known = self.find(np.array([END], np.uint64))
         return np.append(self.classes[end] if known[0] else 0, classes[:-1])
 
 
@@ -215,38 +226,57 @@ def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             .groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("seen")))
 
 
-def class_table(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class follows each context, and how often words seen once do."""
-    found = (words.select("class", F.col("n").alias("total"), F.inline("seen")).groupBy("context", "class")
-             .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("total") == 1, F.col("n")).otherwise(0)).alias("once")).collect())
-    joint, once = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
-    for r in found:
-        joint[r.context, r["class"]] = r.n
-        once[r.context] += r.once
-    return joint, once
-
-
-def move_words(words: DataFrame, joint: np.ndarray) -> DataFrame:
-    """Take each word out of its class and put it where the training text is likeliest; the other words stay meanwhile."""
-    share = joint.sum(0) / max(joint.sum(), 1) + 1e-9
-    fit = np.log(joint + share) - np.log(joint.sum(0) + 1)
+def moved(batch: pa.RecordBatch, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word follows each context, and the words' classes after a sweep for each table of class counts.
 
+    A sweep takes each word out of its class and puts it where the training text is likeliest; the others stay meanwhile.
+    """
+    seen, n, now = batch.column("seen"), len(batch), batch.column("class").to_numpy()
+    row, pairs = np.repeat(np.arange(n), seen.value_lengths().to_numpy(zero_copy_only=False)), seen.flatten()
+    follows = np.bincount(row * CLASSES + pairs.field("context").to_numpy(), pairs.field("n").to_numpy(), n * CLASSES).reshape(n, CLASSES)
+    for joint in tables:
+        share = joint.sum(0) / max(joint.sum(), 1) + 1e-9
+        gain = follows @ (np.log(joint + share) - np.log(joint.sum(0) + 1))
+        others = np.maximum(joint.T[now] - follows, 0)
+        gain[np.arange(n), now] = (follows * (np.log(others + share[now][:, None]) - np.log(others.sum(1, keepdims=True) + 1))).sum(1)
+        now = gain.argmax(1)
+    return follows, now
+
+
+def class_table(words: DataFrame, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """After these sweeps: how often each class follows each context, and how often words seen once do."""
+    def count(batches):
+        joint, once = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+        for batch in batches:
+            follows, now = moved(batch, tables)
+            np.add.at(joint.T, now, follows)
+            once += follows[batch.column("n").to_numpy() == 1].sum(0)
+        counts = np.column_stack([joint, once])
+        context, of = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(context.astype(np.int32)), pa.array(of.astype(np.int32)), pa.array(counts[context, of].astype(np.int64))],
+                                         ["context", "class", "n"])
+
+    table = np.zeros((CLASSES, CLASSES + 1))
+    for r in words.mapInArrow(freeing(count), "context int, class int, n bigint").groupBy("context", "class").agg(F.sum("n").alias("n")).collect():
+        table[r.context, r["class"]] = r.n
+    return table[:, :CLASSES], table[:, CLASSES]
+
+
+def move_words(words: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """The words with their classes after these sweeps."""
     def move(batches):
         for batch in batches:
-            seen, n = batch.column("seen"), len(batch)
-            row = np.repeat(np.arange(n), seen.value_lengths().to_numpy(zero_copy_only=False))
-            pairs = seen.flatten()
-            follows = np.bincount(row * CLASSES + pairs.field("context").to_numpy(), pairs.field("n").to_numpy(), n * CLASSES).reshape(n, CLASSES)
-            now, gain = batch.column("class").to_numpy(), follows @ fit
-            others = np.maximum(joint.T[now] - follows, 0)
-            gain[np.arange(n), now] = (follows * (np.log(others + share[now][:, None]) - np.log(others.sum(1, keepdims=True) + 1))).sum(1)
-            yield batch.set_column(batch.schema.get_field_index("class"), "class", pa.array(gain.argmax(1).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(moved(batch, tables)[1].astype(np.int32))],
+                                             ["word", "n", "class"])
 
-    return words.mapInArrow(freeing(move), words.schema)
+    return words.mapInArrow(freeing(move), "word bigint, n bigint, class int")
 
 
-def cluster(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give every training word a class: ``word, n, class, seen``, stored; the vocabulary keeps the contexts of the last scan."""
+def cluster(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Give every training word a class: ``word, n, class``, stored; and the counts between classes.
+
+    The vocabulary keeps the contexts of the last scan.
+    """
     spark = docs.sparkSession
     of = exchange(count_neighbours(docs, vocabulary))
     vocabulary.classes, vocabulary.ending_classes = of[vocabulary.items], of[:ENDINGS]
@@ -254,28 +284,29 @@ def cluster(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataF
     words = counts.select("word", "n", first.alias("class"))
     for scan in range(SCANS):
         if scan:
-            common = words.filter(level() >= vocabulary.least).select("word", "class").toArrow()
-            vocabulary.classes = common["class"].to_numpy()[np.argsort(common["word"].to_numpy().view(np.uint64))].astype(np.int64)
-        words = words.select("word", "n", "class").join(count_contexts(docs, vocabulary), "word")
+            vocabulary.classes = common_classes(words, vocabulary)
+        seen, classes = fresh_dir(spark, "word-contexts"), fresh_dir(spark, "word-classes")
+        words.join(count_contexts(docs, vocabulary), "word").write.parquet(seen)
+        stored, tables = spark.read.parquet(seen), []
         for _ in range(MOVES):
-            path = fresh_dir(spark, "word-classes")
-            words.write.parquet(path)
-            words = spark.read.parquet(path)
-            words = move_words(words, class_table(words)[0])
-        path = fresh_dir(spark, "word-classes")
-        words.write.parquet(path)
-        words = spark.read.parquet(path)
-    return words
+            tables.append(class_table(stored, tables)[0])
+        move_words(stored, tables).write.parquet(classes)
+        words = spark.read.parquet(classes)
+    return words, *class_table(stored, tables)
+
+
+def common_classes(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The classes of the common words, in the vocabulary's order."""
+    common = words.filter(level() >= vocabulary.least).select("word", "class").toArrow()
+    return common["class"].to_numpy()[np.argsort(common["word"].to_numpy().view(np.uint64))].astype(np.int64)
 
 
 class ClassModel:
     """Probabilities as base-10 logarithms: ``step`` from a context to a word of a class but for the word's own count."""
 
-    def __init__(self, vocabulary: Vocabulary, words: DataFrame):
+    def __init__(self, vocabulary: Vocabulary, words: DataFrame, joint: np.ndarray, once: np.ndarray):
         self.vocabulary = v = vocabulary
-        joint, once = class_table(words)
-        common = words.filter(level() >= v.least).select("word", "class").toArrow()
-        self.of = common["class"].to_numpy()[np.argsort(common["word"].to_numpy().view(np.uint64))]
+        self.of = common_classes(words, v)
         self.discount = v.once / (v.once + 2 * v.twice) if v.twice else 0.5
         size = np.zeros(CLASSES)
         for r in words.groupBy("class").agg(F.sum(F.col("n") - self.discount).alias("size")).collect():
@@ -319,8 +350,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count_words(docs).write.parquet(paths[0])
     counts = spark.read.parquet(paths[0])
     vocabulary = Vocabulary.of(counts)
-    classes = cluster(docs, counts, vocabulary)
-    model = ClassModel(vocabulary, classes)
+    classes, joint, once = cluster(docs, counts, vocabulary)
+    model = ClassModel(vocabulary, classes, joint, once)
 
     def score(batches):
         for batch in batches:

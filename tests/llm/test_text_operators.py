@@ -327,8 +327,9 @@ def test_class_probabilities_add_up_and_scores_match_a_plain_model(spark):
     docs = spark.read.parquet(path)
     counts = class_model.count_words(docs).cache()
     vocabulary = class_model.Vocabulary.of(counts)
-    words = class_model.cluster(docs, counts, vocabulary)
-    model = class_model.ClassModel(vocabulary, words)
+    words, joint, once = class_model.cluster(docs, counts, vocabulary)
+    model = class_model.ClassModel(vocabulary, words, joint, once)
+    assert joint.sum() == vocabulary.n_tokens and once.sum() == vocabulary.once
     found = {r.word % 2**64: r for r in words.collect()}
     assert len(found) == counts.count() == len({w for _, t in rows for w in (t or "").split()}) + 1
 
@@ -337,10 +338,9 @@ def test_class_probabilities_add_up_and_scores_match_a_plain_model(spark):
             return 10 ** model.unseen[context]
         return 10 ** model.step[context, found[word]["class"]] * (found[word].n - model.discount)
 
-    followed = {p.context for r in found.values() for p in r.seen}
     for context in range(class_model.CLASSES):
         total = sum(chance(w, context) for w in found) + model.n_unseen * 10 ** model.unseen[context]
-        assert total == pytest.approx(1), (context, context in followed)
+        assert total == pytest.approx(1), context
 
     hasher, contexts = Hasher(), dict(zip(vocabulary.words.tolist(), vocabulary.classes.tolist()))
     text, end = "the dog sat on a rug", int(class_model.END)
