@@ -1,14 +1,15 @@
 """Vectorised hashing of the words and substrings of whole Arrow string columns.
 
 A column's UTF-8 bytes are hashed where they lie, without making a Python string
-for each word.  Each hash is a polynomial over the bytes modulo 2^64, taken from
-running sums, so the hash of any substring costs two look-ups.
+for each word.  A hash joins two polynomials over the bytes, with different bases modulo
+the prime 2^31-1.  They are taken from running sums, so the hash of any substring costs two
+look-ups in each.  (Modulo a power of two, some pairs of long words clash for every base.)
 """
 
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from pyspark.sql import SparkSession
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(x for x in range(0x21, 0x7F) if not chr(x).isalnum())
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+PRIME = 2**31 - 1
+BASES = (1_291_394_886, 742_938_285)
 BLOCK_BYTES = 1 << 20
+PART = 1 << 13
 
 
 def small_arrow_batches(spark: SparkSession) -> None:
@@ -70,31 +73,40 @@ class Hasher:
     """
 
     def __init__(self, fold_case: bool = True, separators: bytes = WHITE_SPACE):
-        self.codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.codes = np.random.default_rng(20).integers(1, PRIME, (len(BASES), 256), dtype=np.uint64)
         if fold_case:
-            self.codes[0x41:0x5B] = self.codes[0x61:0x7B]
+            self.codes[:, 0x41:0x5B] = self.codes[:, 0x61:0x7B]
         self.space = np.zeros(256, bool)
         self.space[list(separators)] = True
-        self.powers = self.inverses = np.ones(1, np.uint64)
+        self.powers = self.inverses = np.ones((len(BASES), 1), np.uint64)
 
     def _grow(self, size: int) -> None:
-        if len(self.powers) <= size:
+        if self.powers.shape[1] <= size:
             size = max(size + 1, BLOCK_BYTES + 1)
-            for name, base in (("powers", BASE), ("inverses", pow(BASE, -1, 2**64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+            self.powers = np.stack([powers(base, size) for base in BASES])
+            self.inverses = np.stack([powers(pow(base, -1, PRIME), size) for base in BASES])
+
+    def _running(self, size: int, values: Callable[[int, slice], np.ndarray]) -> np.ndarray:
+        self._grow(size)
+        out = np.zeros((len(BASES), size + 1), np.uint64)
+        for part in parts(size):
+            for k, row in enumerate(out):
+                row[part.start + 1:part.stop + 1] = np.cumsum(folded(values(k, part) * self.powers[k, part])) + row[part.start]
+        return out
 
     def sums(self, data: np.ndarray) -> np.ndarray:
         """Running sums from which ``between`` takes the hash of any substring."""
-        self._grow(len(data))
-        out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.powers[:len(data)], out=out[1:])
+        return self._running(len(data), lambda k, part: self.codes[k].take(data[part]))
+
+    def between(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hashes of the substrings from each start to its end (exclusive)."""
+        out = np.empty(len(start), np.uint64)
+        for part in parts(len(start)):
+            a, b = start[part], end[part]
+            high, low = (remainder(folded(row.take(b) - row.take(a)) * inverse.take(a)) for row, inverse in zip(sums, self.inverses))
+            out[part] = mixed(high << np.uint64(31) | low)
         return out
 
-    def between(self, sums: np.ndarray, start, end) -> np.ndarray:
-        return mixed((sums[end] - sums[start]) * self.inverses[start])
-
     def word_spans(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where every word begins and ends; no word reaches from one value into the next."""
         if not len(data):
@@ -112,7 +124,6 @@ class Hasher:
         start, end = self.word_spans(data, bounds)
         return self.between(self.sums(data), start, end), np.searchsorted(start, bounds)
 
-
     def word(self, text: str) -> int:
         """The hash that ``words`` gives this word."""
         data = np.frombuffer(text.encode(), np.uint8)
@@ -120,10 +131,33 @@ class Hasher:
 
     def sequences(self, words: np.ndarray) -> np.ndarray:
         """Running sums over word hashes, from which ``between`` takes the hash of any word sequence."""
-        self._grow(len(words))
-        out = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * self.powers[:len(words)], out=out[1:])
-        return out
+        return self._running(len(words), lambda k, part: words[part] >> np.uint64(33) if k else words[part] & np.uint64(PRIME))
+
+
+def parts(size: int) -> Iterator[slice]:
+    """Slices that stay in a processor's cache while several steps pass over them."""
+    return (slice(k, min(k + PART, size)) for k in range(0, size, PART))
+
+
+def folded(x: np.ndarray) -> np.ndarray:
+    """A number below 2^33 with the same remainder modulo the prime."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
+def remainder(x: np.ndarray) -> np.ndarray:
+    x = folded(folded(x))
+    return np.minimum(x, x - np.uint64(PRIME))  # below the prime the difference wraps around to a large number
+
+
+def powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of a number modulo the prime."""
+    out = np.ones(size, np.uint64)
+    done = 1
+    while done < size:
+        more = min(done, size - done)
+        out[done:done + more] = out[:more] * np.uint64(pow(base, done, PRIME)) % np.uint64(PRIME)
+        done += more
+    return out
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
