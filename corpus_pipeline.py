@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.bytestrings import small_arrow_batches
-from clickflow.llm.decontamination import has_passage
+from clickflow.llm.decontamination import remove_contaminated
 from clickflow.llm.line_runs import remove_repeated_lines
 from clickflow.llm.near_duplicates import remove_near_duplicates
 from clickflow.llm.packing import pack_documents
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage of a benchmark item."""
     small_arrow_batches(spark)
-    return docs.filter(~has_passage(F.col("text"), read_table(spark, sf_dir, "benchmark")))
+    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

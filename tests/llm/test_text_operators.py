@@ -191,7 +191,63 @@ def test_benchmark_passages_with_edits(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     (found,) = decontamination.find_passages(docs, items).collect()
     assert (found.doc_id, found.item_id, found.n_edits, found.passage) == (1, 7, 1, changed)
-    assert [r.doc_id for r in docs.filter(~decontamination.has_passage(docs.text, items)).collect()] == [2, 3, 4]
+    assert sorted(r.doc_id for r in decontamination.remove_contaminated(docs, items).collect()) == [2, 3, 4]
+    assert decontamination.remove_contaminated(docs, items.limit(0)).count() == 4
+    assert decontamination.find_passages(docs.limit(0), items).count() == 0
+
+
+def test_benchmark_passages_match_a_plain_search(spark):
+    """Short and long items, equal items, items that share pieces, null ids, repeated rows and clashing columns."""
+    rng = random.Random(11)
+    words = [f"w{k}" for k in range(60)]
+    items = [(k, " ".join(rng.choices(words, k=n))) for k, n in enumerate([1, 3, 6, 11, 12, 13, 24, 40, 80])]
+    items += [(20, items[6][1]), (21, items[7][1] + " " + items[8][1]), (None, items[5][1]), items[4]]
+    docs = []
+    for k in range(60):
+        text = rng.choices(words, k=rng.randrange(80))
+        for _ in range(rng.randrange(3)):
+            copied = rng.choice(items)[1].split()
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(copied))
+                copied[at:at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(2))
+                copied = copied or ["w0"]
+            text += copied + rng.choices(words, k=5)
+        docs.append((k if k % 9 else None, " ".join(text), k, "x"))
+    docs.append(docs[1])
+
+    def has(text: str, item: str) -> bool:
+        pattern, text = item.split(), text.split()
+        budget = len(pattern) // min(6, len(pattern)) - 1
+        return bool(text) and min(decontamination.distances(pattern, text)) <= budget
+
+    table = spark.createDataFrame(docs, "doc_id long, text string, row int, item string")
+    found = decontamination.find_passages(table, spark.createDataFrame([(*x, 1) for x in items], "item_id long, text string, row int"))
+    rows = found.collect()
+    wanted = {(d[0], i) for d in docs for i, item in items if has(d[1], item)}
+    assert {(r.doc_id, r.item_id) for r in rows} == wanted
+    twice = [r for r in rows if r.doc_id == 1]
+    assert len(twice) % 2 == 0
+    texts = dict(items)
+    for r in rows:
+        assert decontamination.distances(texts[r.item_id].split(), r.passage.split())[-1] == r.n_edits
+    left = decontamination.remove_contaminated(table, spark.createDataFrame(items, "item_id long, text string"))
+    assert left.columns == table.columns
+    assert sorted(r.row for r in left.collect()) == sorted(d[2] for d in docs if not any(has(d[1], item) for _, item in items))
+
+
+def test_words_built_to_clash_stay_apart(spark):
+    """Made-up words whose hashes are equal modulo 2^64 for every base."""
+    a = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    b = a.translate(str.maketrans("ab", "ba"))
+    assert Hasher().word(a) != Hasher().word(b)
+    rest = " " + made_up(9, 12).replace("\n", "")
+    path = fresh_dir(spark, "clashing")
+    spark.createDataFrame([(1, a + rest), (2, b + rest)], "doc_id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    assert line_runs.remove_repeated_lines(docs).count() == 2
+    path = fresh_dir(spark, "clashing")
+    spark.createDataFrame([(1, a), (2, b)], "doc_id long, text string").write.parquet(path)
+    assert near_duplicates.remove_near_duplicates(spark.read.parquet(path)).count() == 2
 
 
 def test_edit_distance_ends():
