@@ -7,7 +7,8 @@ aimed, and a threat counts when it has a target.  A text's pattern is its strong
 matched clause and how many clauses match so.
 
 Labelled documents teach two things.  A bounded sample gives the stems of insults that the
-word list lacks, in any language.  All of them give each pattern its weight, the share of
+word list lacks, in any language; some of these stems only count where a text repeats them
+within a short stretch, as clean texts have them now and then.  All labelled documents give each pattern its weight, the share of
 toxic texts, so a single word out of its clause decides nothing.
 """
 
@@ -43,6 +44,8 @@ SAMPLE_TEXTS = 20_000
 STEM_BYTES = (4, 5, 6, 7, 8, 9, 10, 12)  # long words share their first syllables with many clean ones
 #: A stem must be this rare in clean texts, and explain so many toxic ones that no better stem does.
 STEM_PRECISION, STEM_TEXTS = 0.92, 5
+#: A stem is repeated where this many words within so many have it.  Sizes of such stems are given as negative numbers.
+REPEATS, REPEAT_REACH = 3, 200
 
 
 class Transducer:
@@ -94,6 +97,18 @@ def stem_hashes(hasher: Hasher, sums: np.ndarray, begin: np.ndarray, end: np.nda
     return hasher.between(sums, begin, np.minimum(begin + size, end))
 
 
+def repeated(place: np.ndarray, text: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """Which of these words, given by place, text and stem, stand close to enough others with their stem."""
+    order, out, n = np.lexsort((place, text, stems)), np.zeros(len(stems), bool), len(stems) - REPEATS + 1
+    if n > 0:
+        place, text, stems = place[order], text[order], stems[order]
+        last = slice(REPEATS - 1, None)
+        close = (stems[:n] == stems[last]) & (text[:n] == text[last]) & (place[last] - place[:n] < REPEAT_REACH)
+        for k in range(REPEATS):
+            out[order[k:k + n][close]] = True
+    return out
+
+
 class Lexicon:
     """Finds the class of words by hash: listed words, and learned stems of insults."""
 
@@ -113,14 +128,16 @@ class Lexicon:
         words = self.hasher.between(sums, begin, end)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         classes = np.where(self.words[place] == words, self.classes[place], ord("."))
+        text = np.searchsorted(bounds, begin, "right") - 1
         for size, found in self.stems.items():
-            classes[np.isin(stem_hashes(self.hasher, sums, begin, end, size), found) & (end - begin >= size)] = ord("I")
+            stems = stem_hashes(self.hasher, sums, begin, end, abs(size))
+            known = np.flatnonzero(np.isin(stems, found) & (end - begin >= abs(size)))
+            classes[known if size > 0 else known[repeated(known, text[known], stems[known])]] = ord("I")
         hits = np.flatnonzero((classes == ord("I")) | (classes == ord("T")))
         if not len(hits):
             return {}
         ends = np.zeros(256, bool)
         ends[list(CLAUSE_ENDS)] = True
-        text = np.searchsorted(bounds, begin, "right") - 1
         clause = np.searchsorted(np.flatnonzero(ends[data]), begin) + text  # grows at each clause's and text's end
         counts: dict[int, dict[str, int]] = defaultdict(lambda: dict.fromkeys(PATTERNS, 0))
         for k in np.unique(clause[hits]).tolist():
@@ -162,7 +179,7 @@ def usable(labels: DataFrame) -> DataFrame:
 
 
 def _parts(texts: pa.Array):
-    """For blocks of texts: each word's text, and the hashes of whole words (size 0) and of stems."""
+    """For blocks of texts: each word's text, and the hashes of whole words (size 0), of stems, and of repeated stems."""
     hasher = Hasher(separators=WHITE_SPACE + PUNCTUATION)
     data, bounds = utf8(texts)
     for first, last in blocks(bounds):
@@ -171,8 +188,11 @@ def _parts(texts: pa.Array):
         sums, text = hasher.sums(part), np.searchsorted(at, begin, "right") - 1 + first
         yield 0, text, hasher.between(sums, begin, end)
         for size in STEM_BYTES:
-            long = end - begin >= size
-            yield size, text[long], stem_hashes(hasher, sums, begin[long], end[long], size)
+            long = np.flatnonzero(end - begin >= size)
+            stems = stem_hashes(hasher, sums, begin[long], end[long], size)
+            yield size, text[long], stems
+            again = repeated(long, text[long], stems)
+            yield -size, text[long][again], stems[again]
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[dict[int, list[int]], list[int]]:
@@ -205,10 +225,10 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
 
     counts = (texts.mapInArrow(freeing(count), "size int, stem bigint, toxic bigint, clean bigint").groupBy("size", "stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    marked = counts.filter(f"size > 0 and toxic >= {STEM_TEXTS} and toxic >= {STEM_PRECISION} * (toxic + clean) "
+    marked = counts.filter(f"size != 0 and toxic >= {STEM_TEXTS} and toxic >= {STEM_PRECISION} * (toxic + clean) "
                            "or size = 0 and clean >= 5 and clean > toxic").collect()
     wrong = [r.stem % 2**64 for r in marked if not r.size]
-    candidates = {size: np.array(sorted(r.stem % 2**64 for r in marked if r.size == size), np.uint64) for size in STEM_BYTES}
+    candidates = {size: np.array(sorted(r.stem % 2**64 for r in marked if r.size == size), np.uint64) for n in STEM_BYTES for size in (n, -n)}
 
     def explain(batches):
         for batch in batches:
@@ -229,7 +249,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
             explained[r.size, stem % 2**64].add(r.key)
     stems: dict[int, list[int]] = defaultdict(list)
     while explained:
-        size, stem = max(explained, key=lambda k: (len(explained[k]), -k[0], k[1]))
+        size, stem = max(explained, key=lambda k: (len(explained[k]), k[0] > 0, -abs(k[0]), k[1]))
         done = explained.pop((size, stem))
         if len(done) < STEM_TEXTS:
             break

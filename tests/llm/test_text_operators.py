@@ -278,6 +278,20 @@ def test_toxicity_grammar_and_learned_stems(spark):
     assert left == {k for k in range(300) if k % 3} | {900, 901}
 
 
+def test_repeated_stems_mark_toxic_texts(spark):
+    """A made-up insult that clean texts have once each, or far apart, and toxic ones three times."""
+    def text(k: int) -> str:
+        words = made_up(k, 60).split()
+        for n in range(3 if k % 3 == 0 else 1):
+            words.insert(7 * n, f"zorgl{'abcdefghij'[(k + n) % 10]}.")
+        return " ".join(words)
+
+    far = " ".join(f"zorglx {made_up(k, 300)}" for k in range(5))
+    docs = spark.createDataFrame([(k, text(k)) for k in range(300)] + [(900, far), (901, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity.remove_toxic(docs, labels).collect()} == {k for k in range(300) if k % 3} | {900, 901}
+
+
 def test_licence_rules(spark):
     docs = spark.createDataFrame([(1, "x.\nReleased under the MIT License.\ny"), (2, None), (3, "Permission is granted."),
                                   (4, " ".join(t for n, t in licences.SENTENCES if n.startswith("bsd-")))], "doc_id long, text string")
