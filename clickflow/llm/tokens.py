@@ -27,6 +27,8 @@ UNITS = (rf" ?[{LATIN}]++(?=[{WHITE_SPACE}.,;:!?]|\Z)| ?[^{WHITE_SPACE}]+"
          rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 CACHE_BYTES = 160 << 20
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 128
+SEPARATOR = 0xFF  # a byte that UTF-8 never has
 
 
 def default_tokenizer() -> str:
@@ -50,6 +52,42 @@ def worker_state(name: str, make):
     return getattr(store, name)
 
 
+def byte_letters() -> str:
+    """The character that stands for each byte in the vocabulary: itself if it is printable, or the next one from U+0100."""
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if 0x21 <= b <= 0x7E or 0xA1 <= b != 0xAD else next(others)) for b in range(256))
+
+
+class WordMerger:
+    """Encodes words of Latin letters by the tokenizer's merges alone.
+
+    They need no further cutting, and leaving it out takes a third of the time away.  Many
+    words are merged in one call, kept apart by a byte that is part of no longer token.
+    """
+
+    def __init__(self, spec: dict):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(json.dumps(spec | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
+        letters = byte_letters()
+        self.letters = str.maketrans({chr(b): c for b, c in enumerate(letters)})
+        self.separator, self.separator_id = letters[SEPARATOR], spec["model"]["vocab"][letters[SEPARATOR]]
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        model, separator = spec["model"], byte_letters()[SEPARATOR]
+        return (model.get("type") == "BPE" and not any(model.get(x) for x in ("ignore_merges", "dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+                and [t for t in model["vocab"] if separator in t] == [separator])
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        mapped = "\n".join(words).encode().decode("latin-1").translate(self.letters).split(byte_letters()[0x0A])
+        groups = [self.separator.join([*mapped[i:i + WORDS_AT_ONCE], ""]) for i in range(0, len(mapped), WORDS_AT_ONCE)]
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.separator_id) * 4
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -63,10 +101,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        parts = json.loads(spec)
         cutter = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
         self.by_word = (not self.tokenizer.normalizer and cutter.get("type") == "ByteLevel"
                         and cutter.get("use_regex", True) and not cutter.get("add_prefix_space"))
-        self.units = re.compile(UNITS)
+        self.units, self.latin = re.compile(UNITS), re.compile(f" ?[{LATIN}]+")
+        self.merger = WordMerger(parts) if self.by_word and WordMerger.fits(parts) else None
         # Words seen lately, and those of the time before: a word that comes again moves on, the others go.
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -81,7 +121,11 @@ class Encoder:
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words, most of them in one call, as lines of one text."""
+        """Encode new words: Latin ones by merges alone, most others in one call, as lines of one text."""
+        latin = [w for w in words if self.latin.fullmatch(w)] if self.merger else []
+        if latin:
+            self.known.update(zip(latin, self.merger.encode(latin)))
+            words = words.difference(latin)
         lines = [w for w in words if not w.isspace()]
         spaces = [w for w in words if w.isspace()]
         self.known.update(zip(spaces, self._whole(spaces)))
@@ -104,7 +148,7 @@ class Encoder:
             if self.size > self.cache_bytes / 2:
                 self.earlier, self.known, self.size = self.known, {}, 0
             new = words.difference(self.known)
-            again = new.intersection(self.earlier)
+            again = self.earlier.keys() & new  # takes as long as the smaller of the two
             self.known.update(zip(again, map(self.earlier.__getitem__, again)))
             self._learn(new - again)
             self.size += sum(map(len, new)) * 5 + 200 * len(new)

@@ -68,6 +68,15 @@ def test_words_encode_as_whole_texts_do(rows):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [ids_of(t)[:-1] for t in texts]
 
 
+def test_all_kinds_of_words_encode_as_whole_texts_do():
+    """Letters of several scripts, letters that stand for bytes in the vocabulary, and words that come again when the cache is full."""
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = Encoder(file.read(), cache_bytes=4000)
+    texts = ["naïve Ünï ǅ ȀȁɏÿĀ ª º × ÷ don't I'm we'LL Ａ́ éa x\u00ada", "", " ", "'", " a", "<|endoftext|> ÿÿ ÿ", "Ā Ċ Ġ ĠĠ", "слово 語 word", "ab" * 900]
+    texts += [made_up(k, 200) for k in range(600)] + texts
+    assert encoder.merger and encoder.encode(texts) == encoder._whole(texts)
+
+
 def test_packing_is_gapless_and_whole(docs, rows, nothing):
     found = packing.pack_documents(docs, default_tokenizer(), length=64, with_ids=True).collect()
     assert sorted(crc(r.ids) for r in found) == sorted(r.ids_crc32 for r in found)
