@@ -5,7 +5,7 @@ import re
 import zlib
 from collections import Counter
 
-from clickflow.llm.spelling import group_variants, spelling_variants
+from clickflow.llm.spelling import group_variants, near_words, spelling_variants
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -57,5 +57,13 @@ def test_words_are_counted_with_their_typos(spark):
     assert got == expected({w: n for w, n in counts.items() if len(w) >= 6 and n >= 5})
 
 
+def test_word_tables_stay_off_the_driver(spark, work):
+    spark.range(50_000).selectExpr("concat('word', id) AS word", "id AS n").write.parquet(f"{work}/words")
+    words = spark.read.parquet(f"{work}/words")
+    for joined in (near_words(words), group_variants(words.limit(100))):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
