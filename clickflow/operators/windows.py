@@ -1,15 +1,15 @@
 """URL view counts per event-time window.
 
 Windows are aligned to the epoch: a window of size ``s`` starting at ``k * slide``
-covers ``[k * slide, k * slide + s)`` milliseconds.  All counts are plain
-grouped aggregates on a window-start column computed from the timestamp, so
-they need no shuffle beyond the one of the aggregate, and no click is dropped
-as late in the batch form.
+covers ``[k * slide, k * slide + s)`` milliseconds.  Counts of tumbling windows
+are plain grouped aggregates on a window-start column computed from the timestamp,
+so they need no shuffle beyond the one of the aggregate; sliding windows add one by
+url.  No click is dropped as late in the batch form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.render import url_view_count_text
@@ -36,21 +36,27 @@ def url_view_count_sliding(clicks: DataFrame, size: int = HOUR_MS,
     """``url, count, window_start, window_end`` for sliding windows.
 
     Clicks are first counted per (url, slide-sized pane), a shuffle-reducing
-    pre-aggregation; each pane count is then added to the ``size / slide``
-    windows that contain the pane.
+    pre-aggregation.  A pane's count comes in with the first window that holds
+    the pane and goes out after the last one, so a running sum over these two
+    changes gives the count of every window up to the url's next change.  However
+    many windows hold a click, a task sorts two rows for each pane, and sorting
+    spills where a table of all windows would have to fit in memory.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
-    per_pane = size // slide
     panes = clicks.groupBy("url", window_start(F.col("timestamp"), slide).alias("pane")).agg(
         F.count(F.lit(1)).alias("n"))
-    spread = panes.select(
-        "url", "n",
-        F.explode(F.sequence(F.lit(0), F.lit(per_pane - 1))).alias("k"),
-        "pane")
-    starts = spread.select("url", "n", (F.col("pane") - F.col("k") * F.lit(slide))
-                           .cast("bigint").alias("window_start"))
-    counts = starts.groupBy("url", "window_start").agg(F.sum("n").cast("bigint").alias("count"))
+    changes = panes.select("url", F.inline(F.array(
+        F.struct((F.col("pane") - F.lit(size - slide)).alias("start"), F.col("n").alias("change")),
+        F.struct((F.col("pane") + F.lit(slide)).alias("start"), (-F.col("n")).alias("change")))))
+    along = Window.partitionBy("url").orderBy("start")
+    # Of several changes at one start, all but the last have no window before the next.
+    spans = changes.select(
+        "url", "start", F.lead("start").over(along).alias("next"),
+        F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("count"))
+    counts = spans.where((F.col("count") > 0) & (F.col("start") < F.col("next"))).select(
+        "url", "count", F.explode(F.sequence(F.col("start"), F.col("next") - F.lit(slide),
+                                             F.lit(slide).cast("bigint"))).alias("window_start"))
     return counts.select("url", "count", "window_start",
                          (F.col("window_start") + F.lit(size)).alias("window_end"))
 

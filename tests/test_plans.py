@@ -140,3 +140,9 @@ def test_global_scans_split_once_inputs_are_large():
     assert large.plan().count == 1
     huge = OrderStats(lo=0, hi=10**12, n=10**10)
     assert huge.plan(min_buckets=8).count >= 10**10 // 2_000_000
+
+
+def test_sliding_windows_are_not_held_in_memory(spark, small_dir):
+    """No aggregate runs over one row for each window: only clicks are grouped, before they are spread."""
+    plan = [n.nodeName() for n in nodes(physical_plan(clicks.url_view_count_sliding(spark, small_dir)))]
+    assert plan.count("HashAggregate") == 2 and "Window" in plan
