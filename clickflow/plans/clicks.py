@@ -141,8 +141,9 @@ def running_max_report(spark: SparkSession, tables_dir: str,
 
     Both running values come from one scan of the clicks; every click then
     yields two lines, labelled ``max:`` and ``maxBy:``.  The report is stored as a
-    table in ``<output_dir>/rows`` and its lines as text files in ``<output_dir>/text``
-    (by default in a new work folder); the stored rows are returned.
+    table in ``<output_dir>/rows`` and its lines as gzipped text files in ``<output_dir>/text``
+    (by default in a new work folder); the stored rows are returned.  The lines repeat
+    users, pages and days so often that plain text would be most of what the job writes.
     """
     from clickflow.session import fresh_dir
     from clickflow.sources.sinks import write_table, write_text
@@ -160,7 +161,7 @@ def running_max_report(spark: SparkSession, tables_dir: str,
     output_dir = output_dir or fresh_dir(spark, "running_max_report")
     write_table(report, f"{output_dir}/rows")
     stored = spark.read.parquet(f"{output_dir}/rows")
-    write_text(stored, f"{output_dir}/text")
+    write_text(stored, f"{output_dir}/text", compression="gzip")
     return stored
 
 

@@ -19,9 +19,13 @@ def label_text(df: DataFrame, label: str, value: str = "value") -> DataFrame:
         *[c for c in df.columns if c != value], "branch", value)
 
 
-def write_text(df: DataFrame, path: str, value: str = "value", mode: str = "errorifexists") -> None:
-    """Write one line per row (the ``value`` column) as text files under ``path``."""
-    df.select(F.col(value).cast("string")).write.mode(mode).text(path)
+def write_text(df: DataFrame, path: str, value: str = "value", mode: str = "errorifexists",
+               compression: str | None = None) -> None:
+    """Write one line per row (the ``value`` column) as text files under ``path``.
+
+    With ``compression``, such as ``gzip``, the files are compressed; Spark's text reader reads them as they are.
+    """
+    df.select(F.col(value).cast("string")).write.mode(mode).text(path, compression=compression)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

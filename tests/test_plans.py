@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from clickflow.operators import event_time, running, wordcount
@@ -146,3 +148,11 @@ def test_sliding_windows_are_not_held_in_memory(spark, small_dir):
     """No aggregate runs over one row for each window: only clicks are grouped, before they are spread."""
     plan = [n.nodeName() for n in nodes(physical_plan(clicks.url_view_count_sliding(spark, small_dir)))]
     assert plan.count("HashAggregate") == 2 and "Window" in plan
+
+
+def test_running_max_report_compresses_its_text(spark, small_dir, work):
+    rows = clicks.running_max_report(spark, small_dir, f"{work}/report")
+    files = [n for n in os.listdir(f"{work}/report/text") if n.startswith("part-")]
+    assert files and all(n.endswith(".gz") for n in files)
+    lines = spark.read.text(f"{work}/report/text")
+    assert lines.count() == rows.count() and lines.exceptAll(rows.select("value")).isEmpty()
