@@ -41,22 +41,25 @@ def url_view_count_sliding(clicks: DataFrame, size: int = HOUR_MS,
     changes gives the count of every window up to the url's next change.  However
     many windows hold a click, a task sorts two rows for each pane, and sorting
     spills where a table of all windows would have to fit in memory.
+    Clicks without a timestamp count as often, in a window without bounds.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     panes = clicks.groupBy("url", window_start(F.col("timestamp"), slide).alias("pane")).agg(
         F.count(F.lit(1)).alias("n"))
+    panes = panes.withColumn("n", F.when(F.col("pane").isNull(), F.col("n") * (size // slide)).otherwise(F.col("n")))
     changes = panes.select("url", F.inline(F.array(
         F.struct((F.col("pane") - F.lit(size - slide)).alias("start"), F.col("n").alias("change")),
         F.struct((F.col("pane") + F.lit(slide)).alias("start"), (-F.col("n")).alias("change")))))
-    along = Window.partitionBy("url").orderBy("start")
+    along = Window.partitionBy("url").orderBy("start", F.desc("change"))
     # Of several changes at one start, all but the last have no window before the next.
     spans = changes.select(
         "url", "start", F.lead("start").over(along).alias("next"),
         F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("count"))
-    counts = spans.where((F.col("count") > 0) & (F.col("start") < F.col("next"))).select(
-        "url", "count", F.explode(F.sequence(F.col("start"), F.col("next") - F.lit(slide),
-                                             F.lit(slide).cast("bigint"))).alias("window_start"))
+    lasting = F.col("start").isNull() | (F.col("start") < F.col("next"))
+    counts = spans.where((F.col("count") > 0) & lasting).select(
+        "url", "count", F.explode_outer(F.sequence(F.col("start"), F.col("next") - F.lit(slide),
+                                                   F.lit(slide).cast("bigint"))).alias("window_start"))
     return counts.select("url", "count", "window_start",
                          (F.col("window_start") + F.lit(size)).alias("window_end"))
 
