@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickflow.operators.prefix import DEFAULT_ROWS_PER_BUCKET, BucketPlan, plan_buckets
+from clickflow.operators.prefix import BROADCAST_BUCKET_LIMIT, DEFAULT_ROWS_PER_BUCKET, BucketPlan, plan_buckets
 
 _NO_KEY = object()
 
@@ -83,15 +83,18 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
     sorted by (key, order) inside each partition, and folded in one walk.
 
     With ``associative=True`` (``reduce`` combines accumulators as well as
-    rows, as sums, maxima and counts do) a hot key is split:
+    rows, as sums, maxima and counts do) a hot key, one with more than
+    ``rows_per_bucket`` rows, is split:
 
-    1. rows are cut into arrival ranges (buckets) of at most
-       ``rows_per_bucket`` rows, and each (key, bucket) is folded on its own,
-       in parallel;
+    1. its rows are cut into arrival ranges (buckets) of about
+       ``rows_per_bucket`` rows of the table, and each (key, bucket) is folded
+       on its own, in parallel;
     2. the last local value of every (key, bucket) is folded, per key and in
        bucket order, into the carry of the buckets before it (one row per
        (key, bucket), small next to the input);
     3. every row's local value is combined with its bucket's carry.
+
+    All other rows are moved and folded once.
     """
     if isinstance(value_schema, str):
         value_schema = T._parse_datatype_string(value_schema)
@@ -102,12 +105,21 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
 
     if associative:
         plan = plan or plan_buckets(df, order, rows_per_bucket)
-    if not associative or plan.count <= 1:
-        placed = df.select(*columns).repartition(F.col(key)).sortWithinPartitions(key, order)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        placed = rows.select(*columns).repartition(F.col(key)).sortWithinPartitions(key, order)
         return placed.mapInArrow(_fold_sorted(1, reduce, out_schema), out_schema)
 
+    if not associative or plan.count <= 1:
+        return whole(df)
+
+    # There are at most as many hot keys as the table has times rows_per_bucket rows.
+    hot = F.broadcast(df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+                      .where(F.col("_rows") > rows_per_bucket).select("_hot"))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+
     bucket = "_bucket"
-    based = plan.with_bucket(df, order, bucket).select(key, bucket, order, *values)
+    based = plan.with_bucket(df.join(hot, is_hot, "left_semi"), order, bucket).select(key, bucket, order, *values)
     local_schema = T.StructType([out_schema[key], T.StructField(bucket, T.LongType()),
                                  *out_schema.fields[1:]])
     local = (based.repartition(F.col(key), F.col(bucket))
@@ -140,6 +152,8 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
     # partition rather than one Python call per key.
     carry = (totals.repartition(F.col(key)).sortWithinPartitions(key, bucket)
              .mapInArrow(carry_of, carry_schema))
+    if plan.count ** 2 <= BROADCAST_BUCKET_LIMIT:
+        carry = F.broadcast(carry)  # hot keys times buckets: no need to move the rows again
     l, c = local.alias("l"), carry.alias("c")
     joined = l.join(c, F.col(f"l.{key}").eqNullSafe(F.col(f"c.{key}"))
                     & (F.col(f"l.{bucket}") == F.col(f"c.{bucket}")), "left")
@@ -154,7 +168,8 @@ def keyed_reduce(df: DataFrame, key: str, order: str,
             yield _batch([(*row[:2], *(reduce(row[3:3 + width], row[3 + width:]) if row[2]
                                        else row[3 + width:])) for row in _rows(batch)], out_arrow)
 
-    return joined.select(*merged_cols).mapInArrow(merge, out_schema)
+    split = joined.select(*merged_cols).mapInArrow(merge, out_schema)
+    return whole(df.join(hot, is_hot, "left_anti")).unionAll(split)
 
 
 def process_rows(df: DataFrame, process: Callable[[dict, Any], Iterable[tuple]],

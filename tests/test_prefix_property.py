@@ -118,6 +118,21 @@ def test_associative_keyed_reduce_equals_sequential(spark, rows_per_bucket):
         sorted(map(tuple, plain.collect()), key=repr)
 
 
+def test_keys_that_fit_one_bucket_are_folded_once(spark):
+    from clickflow.operators import udf
+
+    rows = spark.createDataFrame([(f"u{i % 10}", i, 1) for i in range(200)], "user string, seq long, one long")
+    calls = spark.sparkContext.accumulator(0)
+
+    def add(acc, row):
+        calls.add(1)
+        return (acc[0] + row[0],)
+
+    folded = udf.keyed_reduce(rows, "user", "seq", add, ["one"], "n long", associative=True, rows_per_bucket=50)
+    assert sorted(map(tuple, folded.collect())) == sorted((f"u{i % 10}", i, i // 10 + 1) for i in range(200))
+    assert calls.value == 200 - 10  # the first row of each key is a result as it is
+
+
 def test_buckets_stay_even_with_outliers_and_dense_stretches(spark):
     """A thousand neighbouring values, a sparse stretch and one far outlier."""
     from clickflow.operators.prefix import count_rows, plan_buckets, running
