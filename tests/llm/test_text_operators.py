@@ -77,6 +77,27 @@ def test_all_kinds_of_words_encode_as_whole_texts_do():
     assert encoder.merger and encoder.encode(texts) == encoder._whole(texts)
 
 
+def test_white_space_and_punctuation_of_any_kind_encode_as_in_whole_texts():
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    signs = [*" \n\t'.,!aSé×÷ɏ語。½\x00\x1c\x85\xa0\u1680\u2003\u200b\u2029\u202f\u205f\u3000", "  ", "'s"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(20_000)]
+    assert encoder.encode(texts) == encoder._whole(texts)
+
+
+def test_words_of_a_column_are_looked_up_once(monkeypatch):
+    """Looking up every occurrence took more time than encoding new words."""
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    asked, look_up = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda words: asked.extend(words) or look_up(words))
+    texts = [None, "", *["river stone, river stone"] * 500, None]
+    assert encoder.encode(pa.array(texts)) == encoder._whole([t or "" for t in texts])
+    assert sorted(asked) == [" river", " stone", ",", "river"]
+    assert encoder.encode(pa.array([None, ""])) == [b"", b""] and encoder.encode([]) == []
+
+
 def test_packing_is_gapless_and_whole(docs, rows, nothing):
     found = packing.pack_documents(docs, default_tokenizer(), length=64, with_ids=True).collect()
     assert sorted(crc(r.ids) for r in found) == sorted(r.ids_crc32 for r in found)
